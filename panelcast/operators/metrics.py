@@ -31,12 +31,17 @@ def mape(df: DataFrame, actual: str = "value", predicted: str = "prediction", by
 
 
 def mape_with_overall(df: DataFrame, by: str, actual: str = "value", predicted: str = "prediction") -> DataFrame:
-    """MAPE per group plus one overall row with a null group, in one scan."""
+    """MAPE per group plus one overall row with a null group.
+
+    The overall row is its own global aggregate, so it is present even when
+    the input is empty.
+    """
     e = ape(F.col(actual), F.col(predicted))
-    out = df.withColumn("_e", e).groupingSets([[by], []], by).agg(
-        F.avg("_e").alias("mape"), F.count("_e").alias("rows")
-    )
-    return out
+    aggs = [F.avg("_e").alias("mape"), F.count("_e").alias("rows")]
+    scored = df.withColumn("_e", e)
+    grouped = scored.groupBy(by).agg(*aggs)
+    overall = scored.agg(*aggs).select(F.lit(None).cast("string").alias(by), "mape", "rows")
+    return grouped.unionByName(overall)
 
 
 def baseline_scores(features: DataFrame, baselines: Mapping[str, str] = BASELINES, actual: str = "value") -> DataFrame:
@@ -62,21 +67,26 @@ def baseline_scores_by_category(features: DataFrame, by: str = "naics_code", act
 
 
 def backtest_summary(track: DataFrame) -> DataFrame:
-    """Mean percent error overall, by category and by province, in one scan.
+    """Mean percent error overall, by category and by province.
 
-    Group means are rounded half up to 2 places; the overall mean is not.
-    ``rows`` counts the group's rows and ``months`` its distinct dates.
+    Category and province rows come from one grouping-sets scan and are
+    rounded half up to 2 places; the overall row is a global aggregate, so it
+    exists even for an empty record, and is not rounded. ``rows`` counts the
+    group's rows and ``months`` its distinct dates.
     """
-    agg = track.groupingSets([["naics_code"], ["geo"], []], "naics_code", "geo").agg(
-        F.grouping_id().alias("_g"),
-        F.avg("pct_error").alias("_mean"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("ref_date").alias("months"),
+    aggs = [F.avg("pct_error").alias("_mean"), F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("ref_date").alias("months")]
+    groups = track.groupingSets([["naics_code"], ["geo"]], "naics_code", "geo").agg(F.grouping_id().alias("_g"), *aggs)
+    by_group = groups.select(
+        F.when(F.col("_g") == 1, F.lit("category")).otherwise(F.lit("province")).alias("level"),
+        F.when(F.col("_g") == 1, F.col("naics_code")).otherwise(F.col("geo")).alias("grp"),
+        round_half_up(F.col("_mean"), 2).alias("mean_pct_error"), "rows", "months",
+    )
+    overall = track.agg(*aggs).select(
+        F.lit("overall").alias("level"), F.lit(None).cast("string").alias("grp"),
+        F.col("_mean").alias("mean_pct_error"), "rows", "months",
     )
-    level = F.when(F.col("_g") == 3, F.lit("overall")).when(F.col("_g") == 1, F.lit("category")).otherwise(F.lit("province"))
-    grp = F.when(F.col("_g") == 1, F.col("naics_code")).when(F.col("_g") == 2, F.col("geo"))
-    mean = F.when(F.col("_g") == 3, F.col("_mean")).otherwise(round_half_up(F.col("_mean"), 2))
-    return agg.select(level.alias("level"), grp.alias("grp"), mean.alias("mean_pct_error"), "rows", "months")
+    return overall.unionByName(by_group)
 
 
 def drift_check(track: DataFrame, training_mape: float, factor: float = DRIFT_FACTOR, months: int = 3) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A job ``name`` in a module of :mod:`panelcast.plans` is paired with the
 module constant ``NAME_SQL``. The comparison runs on the small copy of the
-tables that holds nulls, repeated rows and repeated keys.
+tables that holds nulls, repeated rows and repeated keys, and on the
+smallest scale of the regular tables.
 """
 
 from __future__ import annotations
@@ -31,5 +32,10 @@ def _pairs():
 
 
 @pytest.mark.parametrize("job,sql", _pairs())
-def test_job_matches_reference_sql(spark, odd_dir, job, sql):
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.mark.parametrize("job,sql", _pairs())
+def test_job_matches_reference_sql_on_small_tables(spark, small_dir, job, sql):
+    assert_matches_sql(job(spark, small_dir), small_dir, sql)
