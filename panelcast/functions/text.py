@@ -46,7 +46,7 @@ def extract_billions(text: Column) -> Column:
     ``billion`` or a ``B`` that ends a word, in any case. ``$582 million`` and
     ``$1,200 billion`` give null.
     """
-    pattern = r"(?i)\$([0-9]+(?:\.[0-9]+)?)\s*(?:billion|b\b)"
+    pattern = r"(?iU)\$([0-9]+\.?[0-9]*)\s*(?:billion|b\b)"
     found = F.regexp_extract(text, pattern, 1)
     return F.when(found != "", found.try_cast("double"))
 

@@ -69,6 +69,17 @@ class Lakehouse:
         """Append all rows of a batch in one write."""
         df.write.mode("append").parquet(self.path(layer, name))
 
+    def append_batch(self, df: DataFrame, layer: str, name: str, staging: str) -> DataFrame:
+        """Append a batch whose rows carry generated ids or clock times, and return exactly those rows.
+
+        The batch is first written to ``staging``, which fixes every generated
+        value, then that written copy is appended in one write.
+        """
+        df.write.mode("overwrite").parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        staged.write.mode("append").parquet(self.path(layer, name))
+        return staged
+
     def upsert(self, new: DataFrame, layer: str, name: str, keys: Sequence[str], partition_col: str,
                staging: str) -> DataFrame:
         """Keyed merge: update every column of matched keys and insert the rest.

@@ -65,12 +65,12 @@ def normalize(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
-        return tuple(sorted((normalize(k), normalize(x)) for k, x in v.items()))
+        return tuple(sorted(((normalize(k), normalize(x)) for k, x in v.items()), key=rows_key))
     if isinstance(v, (list, tuple)):
         return tuple(normalize(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(normalize(x) for x in v)
     return v
 
 
