@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
@@ -47,60 +44,6 @@ def odd_dir() -> str:
     return path if os.path.isdir(path) else f"{data_root()}/sf0.01"
 
 
-def normalize(v):
-    """A comparable form of one value from Spark or DuckDB."""
-    if v is None:
-        return None
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, decimal.Decimal):
-        v = float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if hasattr(v, "asDict"):
-        v = v.asDict()
-    if isinstance(v, dict):
-        return tuple(sorted(((normalize(k), normalize(x)) for k, x in v.items()), key=rows_key))
-    if isinstance(v, (list, tuple)):
-        return tuple(normalize(x) for x in v)
-    return v
 
 
-def rows_key(r):
-    return tuple((x is None, str(type(x)), str(x)) for x in r)
-
-
-def sorted_rows(rows):
-    return sorted((tuple(normalize(x) for x in r) for r in rows), key=rows_key)
-
-
-def duck_rows(data_dir: str, sql: str, tables=None):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    names = tables or [f[: -len(".parquet")] for f in os.listdir(data_dir) if f.endswith(".parquet")]
-    for t in names:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def assert_matches_sql(df, data_dir: str, sql: str):
-    """The DataFrame has the columns and, as a multiset, the rows of the SQL result."""
-    cols, expected = duck_rows(data_dir, sql)
-    assert df.columns == cols, (df.columns, cols)
-    got = sorted_rows(df.collect())
-    want = sorted_rows(expected)
-    assert len(got) == len(want), (len(got), len(want))
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not mismatches, mismatches[:5]
+__all__ = ["data_root"]

@@ -14,7 +14,7 @@ import pkgutil
 import pytest
 
 import panelcast.plans
-from conftest import assert_matches_sql
+from support import assert_matches_sql
 
 
 def _pairs():
