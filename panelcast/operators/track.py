@@ -75,3 +75,11 @@ def with_row_errors(df: DataFrame, actual: str = "actual_value", predicted: str
         "abs_error": abs_error(F.col(actual), F.col(predicted)),
         "pct_error": pct_error(F.col(actual), F.col(predicted)),
     })
+
+
+def pending_overrides(overrides: DataFrame, actual: str = "actual_value") -> DataFrame:
+    """One row: human overrides still waiting for an actual value, and all overrides."""
+    return overrides.agg(
+        F.count_if(F.col(actual).isNull()).alias("pending"),
+        F.count(F.lit(1)).alias("total"),
+    )
