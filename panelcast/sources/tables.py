@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,8 @@ class Lakehouse:
         the plan is still reading would lose rows, so that is refused.
         """
         target = self.path(layer, name)
-        if any(f.startswith(target + "/") for f in df.inputFiles()):
+        inside = urlparse(target).path.rstrip("/") + "/"
+        if any(urlparse(f).path.startswith(inside) for f in df.inputFiles()):
             raise ValueError(f"snapshot target {layer}.{name} is also an input; write a new table instead")
         writer = df.write.mode("overwrite")
         if partition_by:
