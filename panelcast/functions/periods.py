@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.text import strip_space
 
+# Characters treated as white space at the ends of period text.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
 # A plain decimal or scientific number, optionally signed.
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -17,12 +20,13 @@ def parse_period(text: Column, trim: bool = True) -> Column:
     ``yyyy-MM`` gives the first of that month and ``yyyy-MM-dd`` that day, for
     real calendar dates only. Anything else (``2019-13``, ``2020/04``, words,
     empty text, null) gives null. With ``trim`` surrounding white space is
-    removed first.
+    removed first. The strict date pattern rejects anything but two-digit
+    months and days, so the text length alone tells the two forms apart.
     """
-    t = strip_space(text) if trim else text
-    return F.coalesce(
-        F.when(F.regexp_like(t, F.lit(r"^[0-9]{4}-[0-9]{2}$")), F.try_to_date(F.concat(t, F.lit("-01")), "yyyy-MM-dd")),
-        F.when(F.regexp_like(t, F.lit(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")), F.try_to_date(t, "yyyy-MM-dd")),
+    t = F.btrim(text, F.lit(WHITE_SPACE)) if trim else text
+    return (
+        F.when(F.length(t) == 7, F.try_to_date(F.concat(t, F.lit("-01")), "yyyy-MM-dd"))
+        .when(F.length(t) == 10, F.try_to_date(t, "yyyy-MM-dd"))
     )
 
 

@@ -18,16 +18,21 @@ SERIES_KEY = ("naics_code", "geo")
 def unique_per_key(df: DataFrame, key: Sequence[str], identity: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per key whose rows are all exact copies; keys with conflicting rows drop.
 
-    The least and greatest ``identity`` struct per key are equal exactly when
-    every row of the key is the same row. Both are fixed-size aggregates, so
-    the map side combines copies before the shuffle and a hot key never
-    gathers its rows in one place.
+    Exact copies collapse in a first distinct over the key and the
+    ``identity`` columns; a key then survives when it has one distinct row.
+    Both steps are hash aggregates with map-side combining, so a key repeated
+    many times never gathers its copies in one task. The kept columns come
+    from fixed-size aggregates (``min`` for numbers, ``mode`` for text), which
+    is exact because a surviving key has a single row.
     """
-    ident = F.struct(*[F.col(c) for c in identity])
-    agg = df.groupBy(*key).agg(F.min(ident).alias("_lo"), F.max(ident).alias("_hi"))
-    return agg.filter(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
-        *key, *[F.col(f"_lo.{c}").alias(c) for c in keep]
-    )
+    types = dict(df.dtypes)
+    distinct = df.select(*key, *[c for c in identity if c not in key]).distinct()
+
+    def pick(c: str):
+        return F.min(c) if types[c] in ("double", "float", "int", "bigint", "date", "timestamp") else F.mode(c)
+
+    agg = distinct.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"), *[pick(c).alias(c) for c in keep])
+    return agg.filter(F.col("_rows") == 1).select(*key, *keep)
 
 
 def retail_panel(feed: DataFrame, denied: Sequence[str] = SUPPRESSED_STATUS) -> DataFrame:
