@@ -36,15 +36,41 @@ def gbt_estimator(params: Mapping[str, object] = MODEL_PARAMS, label: str = "val
     )
 
 
+# Features measured in the units of the series; they are divided by the scale in a scale-free model.
+LEVEL_FEATURES = FEATURES[:7]
+SCALE = "_scale"
+
+
+def scale_free(df: DataFrame, scale_by: str, level_cols: Sequence[str] = LEVEL_FEATURES,
+               label: str = "value") -> DataFrame:
+    """Express level features and the target as ratios to each row's own scale column.
+
+    A panel whose series differ in size by orders of magnitude cannot be fitted
+    by one tree ensemble on raw levels: trees are piecewise constant and do not
+    extrapolate. Dividing by a scale known at forecast time (such as the
+    trailing six-row mean) puts every series on one footing; predictions are
+    multiplied back. Rows with no positive scale get ratios of 0.
+    """
+    out = df.withColumn(SCALE, F.col(scale_by).cast("double"))
+    ratios = {c: F.coalesce(F.try_divide(F.col(c).cast("double"), F.col(SCALE)), F.lit(0.0))
+              for c in [*level_cols, label] if c in df.columns}
+    return out.withColumns(ratios)
+
+
 def train_pooled_model(train: DataFrame, features: Sequence[str] = FEATURES,
-                       params: Mapping[str, object] = MODEL_PARAMS, label: str = "value") -> PipelineModel:
+                       params: Mapping[str, object] = MODEL_PARAMS, label: str = "value",
+                       scale_by: str | None = None) -> PipelineModel:
     """Fit one model for all series on the complete training rows.
 
-    Rows with a null or NaN feature or target are unused. The training
-    frame is persisted for the duration of the fit, since every boosting
-    round scans it.
+    Rows with a null or NaN feature or target are unused. With ``scale_by``
+    the model is fitted scale-free (see :func:`scale_free`) on the rows with
+    a positive scale. The training frame is persisted for the duration of the
+    fit, since every boosting round scans it.
     """
     cols = [*features, label]
+    if scale_by is not None:
+        train = complete_rows(train, cols)
+        train = scale_free(train, scale_by, label=label).filter(F.col(SCALE) > 0)
     rows = complete_rows(train.select(*[F.col(c).cast("double").alias(c) for c in cols]), cols)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -55,11 +81,23 @@ def train_pooled_model(train: DataFrame, features: Sequence[str] = FEATURES,
         rows.unpersist()
 
 
-def score(model: PipelineModel, df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add ``prediction`` to each complete feature row; other rows are dropped."""
+def score(model: PipelineModel, df: DataFrame, features: Sequence[str] = FEATURES,
+          scale_by: str | None = None) -> DataFrame:
+    """Add ``prediction`` to each complete feature row; other rows are dropped.
+
+    A model fitted with ``scale_by`` must be scored with the same column; its
+    ratio prediction is multiplied back by the row's scale. Input columns keep
+    their values.
+    """
     rows = complete_rows(df, features)
-    cast = rows.withColumns({c: F.col(c).cast("double") for c in features})
-    return model.transform(cast).drop("features")
+    if scale_by is None:
+        cast = rows.withColumns({c: F.col(c).cast("double") for c in features})
+        return model.transform(cast).drop("features")
+    keep = rows.columns
+    ratios = scale_free(rows.select(*keep, *[F.col(c).alias(f"_orig_{c}") for c in keep]), scale_by)
+    cast = ratios.withColumns({c: F.col(c).cast("double") for c in features})
+    out = model.transform(cast).withColumn("prediction", F.col("prediction") * F.coalesce(F.col(SCALE), F.lit(0.0)))
+    return out.select(*[F.col(f"_orig_{c}").alias(c) for c in keep], "prediction")
 
 
 def scorer(model: PipelineModel, features: Sequence[str] = FEATURES):

@@ -39,6 +39,8 @@ log = logging.getLogger(__name__)
 
 BACKTEST_START, BACKTEST_END = "2025-01-01", "2026-02-01"
 PANEL_RUN_NAME = "xgboost_pooled_panel_v1"
+# The open panel mixes national totals with small towns, so its model is fitted scale-free.
+PANEL_SCALE = "rolling_6m_avg"
 KEYS = ("naics_code", "geo", "ref_date")
 
 
@@ -48,6 +50,7 @@ class Champion:
     version: int
     path: str
     cutoff: object
+    scale_by: str | None = None
 
     def load(self) -> PipelineModel:
         return PipelineModel.load(self.path)
@@ -60,23 +63,24 @@ def category_name(code) -> F.Column:
     return lookup(CATEGORY_NAMES, code)
 
 
-def _fit_and_record(spark: SparkSession, lake: Lakehouse, table: DataFrame, run_name: str, by: str = "naics_code"):
+def _fit_and_record(spark: SparkSession, lake: Lakehouse, table: DataFrame, run_name: str, by: str = "naics_code",
+                    scale_by: str | None = None):
     """Split, fit on train rows, score test rows, save the model and record the run."""
     split = features.time_holdout_split(table)
     cutoff = split.select("cutoff").first()
     cutoff = cutoff["cutoff"] if cutoff else None
     complete = features.complete_rows(split, FEATURES).filter(F.col("value").isNotNull() & ~F.isnan("value"))
-    fitted = model.train_pooled_model(complete.filter(F.col("split") == "train"))
+    fitted = model.train_pooled_model(complete.filter(F.col("split") == "train"), scale_by=scale_by)
     run_id = runs.new_run_id()
     path = lake.path("ml", f"models/{run_id}")
     fitted.write().overwrite().save(path)
-    scored = model.score(fitted, complete.filter(F.col("split") == "test"))
+    scored = model.score(fitted, complete.filter(F.col("split") == "test"), scale_by=scale_by)
     per_group = model.holdout_mape(scored, by)
     overall = model.holdout_mape(scored)
     metric_rows = overall.select(F.lit("mape").alias("metric"), F.col("mape").alias("value")).unionByName(
         overall.select(F.lit("holdout_rows").alias("metric"), F.col("rows").cast("double").alias("value"))
     ).unionByName(per_group.select(F.concat(F.lit("mape_"), F.col(by)).alias("metric"), F.col("mape").alias("value")))
-    params = {**MODEL_PARAMS, "n_features": len(FEATURES)}
+    params = {**MODEL_PARAMS, "n_features": len(FEATURES), **({"scale_by": scale_by} if scale_by else {})}
     lake.append(runs.run_rows(metric_rows, run_name, F.lit(cutoff).cast("date"), run_id, params,
                               {"model_path": path}), "ml", "runs")
     return fitted, run_id, path, cutoff, per_group, overall
@@ -125,11 +129,18 @@ def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_pooled_model_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the pooled model over every complete series of the full panel; test MAPE per code."""
+    """Fit the pooled model over every complete series of the full panel; test MAPE per code.
+
+    The settings are those of :func:`train_pooled_model`; features and target
+    are taken relative to each row's trailing six-row mean, because one tree
+    ensemble on raw levels cannot span series from national totals to small
+    towns.
+    """
     lake = lakehouse(spark, data_dir)
     table = feature_table_panel(spark, data_dir)
-    fitted, run_id, path, cutoff, per_code, _ = _fit_and_record(spark, lake, table, PANEL_RUN_NAME)
-    _CHAMPIONS[(lake.root, "panel")] = Champion(run_id, 0, path, cutoff)
+    fitted, run_id, path, cutoff, per_code, _ = _fit_and_record(spark, lake, table, PANEL_RUN_NAME,
+                                                                 scale_by=PANEL_SCALE)
+    _CHAMPIONS[(lake.root, "panel")] = Champion(run_id, 0, path, cutoff, PANEL_SCALE)
     return per_code.select("naics_code", "rows", "mape")
 
 
@@ -139,8 +150,9 @@ def score_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     key = (lake.root, "panel")
     if key not in _CHAMPIONS:
         train_pooled_model_panel(spark, data_dir)
-    fitted = _CHAMPIONS[key].load()
-    return model.score(fitted, feature_table_panel(spark, data_dir)).select(*KEYS, "prediction")
+    champ = _CHAMPIONS[key]
+    return model.score(champ.load(), feature_table_panel(spark, data_dir), scale_by=champ.scale_by).select(
+        *KEYS, "prediction")
 
 
 def _shap_rows(spark: SparkSession, data_dir: str, keep=("naics_code", "geo", "ref_date")) -> DataFrame:

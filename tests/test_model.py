@@ -36,3 +36,18 @@ def test_model_beats_seasonal_baseline_and_scores_deterministically(spark):
     assert model_mape < seasonal["same_month_last_year"]
     again = model.score(fitted, test).select("naics_code", "geo", "ref_date", "prediction")
     assert sorted(again.collect()) == sorted(scored.select("naics_code", "geo", "ref_date", "prediction").collect())
+
+
+def test_scale_free_panel_model_beats_seasonal_baseline_on_the_panel(spark, small_dir):
+    from panelcast.plans import model_jobs, panel_jobs
+
+    table = panel_jobs.feature_table_panel(spark, small_dir)
+    test = features.complete_rows(features.time_holdout_split(table), FEATURES).filter("split = 'test'")
+    per_code = model_jobs.train_pooled_model_panel(spark, small_dir)
+    rows = per_code.agg(F.sum("rows")).first()[0]
+    overall = per_code.agg((F.sum(F.col("mape") * F.col("rows")) / F.sum("rows")).alias("m")).first()["m"]
+    seasonal = {r.baseline: r.mape for r in metrics.baseline_scores(test).collect()}
+    assert rows == test.count()
+    assert overall < seasonal["same_month_last_year"]
+    scored = model_jobs.score_panel(spark, small_dir)
+    assert scored.count() == features.complete_rows(table, FEATURES).count()
