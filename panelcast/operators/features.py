@@ -112,17 +112,26 @@ def rank_encoding(df: DataFrame, col: str, out_col: str) -> DataFrame:
     return distinct.select(col, F.row_number().over(Window.orderBy(col)).cast("int").alias(out_col))
 
 
-def build_panel_feature_table(panel: DataFrame) -> DataFrame:
+def build_panel_feature_table(panel: DataFrame, materialize: bool = True) -> DataFrame:
     """The ten-feature table for every series of an open-ended panel.
 
     The encodings rank the distinct codes and places of the whole panel. The
     encoding tables hold one row per code or place; the joins are left to
     adaptive execution, which broadcasts them when their measured size is
-    small and falls back to a shuffle join otherwise.
+    small and falls back to a shuffle join otherwise. The windowed panel feeds
+    the features and both encodings, so with ``materialize`` it is computed
+    once and checkpointed to the shared checkpoint folder, an eager job that
+    also cuts the lineage.
     """
-    feats = drop_warmup(window_features(panel)).withColumn("month", calendar_month(F.col("ref_date")))
-    codes = rank_encoding(panel, "naics_code", "naics_encoded")
-    places = rank_encoding(panel, "geo", "geo_encoded")
+    windowed = window_features(panel)
+    if materialize:
+        from panelcast.session import shared_dir
+
+        shared_dir(panel.sparkSession)
+        windowed = windowed.checkpoint()
+    feats = drop_warmup(windowed).withColumn("month", calendar_month(F.col("ref_date")))
+    codes = rank_encoding(windowed, "naics_code", "naics_encoded")
+    places = rank_encoding(windowed, "geo", "geo_encoded")
     return feats.join(codes, "naics_code", "left").join(places, "geo", "left")
 
 

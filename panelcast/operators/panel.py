@@ -15,7 +15,8 @@ PANEL_KEY = ("naics_code", "geo", "ref_date")
 SERIES_KEY = ("naics_code", "geo")
 
 
-def unique_per_key(df: DataFrame, key: Sequence[str], identity: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def unique_per_key(df: DataFrame, key: Sequence[str], identity: Sequence[str], keep: Sequence[str],
+                   cluster_by: Sequence[str] = ()) -> DataFrame:
     """One row per key whose rows are all exact copies; keys with conflicting rows drop.
 
     Exact copies collapse in a first distinct over the key and the
@@ -24,9 +25,16 @@ def unique_per_key(df: DataFrame, key: Sequence[str], identity: Sequence[str], k
     many times never gathers its copies in one task. The kept columns come
     from fixed-size aggregates (``min`` for numbers, ``mode`` for text), which
     is exact because a surviving key has a single row.
+
+    With ``cluster_by`` (a prefix of the key, such as the series), the
+    distinct rows are hash-partitioned by it before the second step, so the
+    result is already clustered for a window over those columns and no
+    further exchange is planned.
     """
     types = dict(df.dtypes)
     distinct = df.select(*key, *[c for c in identity if c not in key]).distinct()
+    if cluster_by:
+        distinct = distinct.repartition(*cluster_by)
 
     def pick(c: str):
         return F.min(c) if types[c] in ("double", "float", "int", "bigint", "date", "timestamp") else F.mode(c)
@@ -56,7 +64,8 @@ def retail_panel(feed: DataFrame, denied: Sequence[str] = SUPPRESSED_STATUS) ->
         & F.col("_raw_value").isNotNull()
         & (F.col("_raw_status").isNull() | ~F.col("_raw_status").isin(*denied))
     ).withColumnRenamed("_date", "ref_date").withColumn("geo", F.col("_raw_geo"))
-    one = unique_per_key(usable, PANEL_KEY, [f"_raw_{c}" for c in raw_cols], ["_raw_value", "_raw_status"])
+    one = unique_per_key(usable, PANEL_KEY, [f"_raw_{c}" for c in raw_cols], ["_raw_value", "_raw_status"],
+                         cluster_by=SERIES_KEY)
     return one.select(
         "naics_code", "geo", "ref_date",
         F.col("_raw_value").alias("value"), F.col("_raw_status").alias("status"),
