@@ -27,8 +27,12 @@ def _number_text(c: Column) -> Column:
 
 
 def score_answers(cases: DataFrame, answers: DataFrame, range_tier: str = "1b") -> DataFrame:
-    """Every answer whose case exists, scored by its case's tier."""
-    joined = answers.join(cases, "case_id", "inner")
+    """Every answer whose case exists, scored by its case's tier.
+
+    The case table is a fixed list of questions, so it is broadcast: one case
+    may hold a large share of the answers without skewing a shuffle join.
+    """
+    joined = answers.join(F.broadcast(cases), "case_id", "inner")
     text = F.lower(F.coalesce(F.col("answer"), F.lit("")))
     missing = F.filter(_phrases("must_contain"), lambda p: ~F.contains(text, F.lower(p)))
     hits = F.filter(_phrases("must_not_contain"), lambda p: F.contains(text, F.lower(p)))

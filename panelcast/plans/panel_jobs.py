@@ -280,3 +280,27 @@ def rollup_code_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 ROLLUP_CODE_PREFIX_SQL = f"""WITH {_CONFORMED_CTE}
 SELECT geo, ref_date, substr(naics_code, 1, 3) AS naics_3, coalesce(sum(value), 0) AS value_sum
 FROM conformed WHERE naics_code IS NOT NULL AND ref_date IS NOT NULL GROUP BY ALL"""
+
+
+def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series of the panel: first and last month, months present and months missing in between.
+
+    Late starts and gaps shift row-based lags, so this is the check to run
+    before trusting ``lag_12m`` as a same-month-last-year value.
+    """
+    from panelcast.operators.features import month_index
+
+    p = retail_panel(spark, data_dir)
+    agg = p.groupBy("naics_code", "geo").agg(
+        F.min("ref_date").alias("first_month"), F.max("ref_date").alias("last_month"),
+        F.count(F.lit(1)).alias("months"),
+        (F.max(month_index(F.col("ref_date"))) - F.min(month_index(F.col("ref_date"))) + 1).alias("_span"),
+    )
+    return agg.select("naics_code", "geo", "first_month", "last_month", "months",
+                      (F.col("_span") - F.col("months")).alias("missing_months"))
+
+
+SERIES_COVERAGE_SQL = f"""WITH {_sql.panel_cte()}
+SELECT naics_code, geo, min(ref_date) AS first_month, max(ref_date) AS last_month, count(*) AS months,
+  max(year(ref_date) * 12 + month(ref_date)) - min(year(ref_date) * 12 + month(ref_date)) + 1 - count(*) AS missing_months
+FROM panel GROUP BY naics_code, geo"""

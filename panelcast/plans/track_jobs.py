@@ -274,3 +274,21 @@ def register_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.append(row, "ml", name)
     versions = runs.with_alias(lake.read("ml", name))
     return versions.select("model", "version", "run_id", "mape", "alias", "promoted_at")
+
+
+def backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean percent error, rows and errors present of the latest track record per month.
+
+    The drift decision looks at the newest months; this shows the whole
+    error path it is drawn from.
+    """
+    rec = track_record(spark, data_dir)
+    return rec.groupBy("ref_date").agg(
+        F.avg("pct_error").alias("mean_pct_error"), F.count(F.lit(1)).alias("rows"),
+        F.count("pct_error").alias("scored_rows"),
+    )
+
+
+BACKTEST_BY_MONTH_SQL = f"""WITH {_TRACK_CTE}
+SELECT ref_date, avg(pct_error) AS mean_pct_error, count(*) AS rows, count(pct_error) AS scored_rows
+FROM track GROUP BY ref_date"""

@@ -135,7 +135,8 @@ def init_layers(spark: SparkSession, root: str, tables: dict[str, dict[str, Stru
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{base}/{layer}'")
     for layer, named in tables.items():
         for name, schema in named.items():
-            spark.catalog.createTable(f"{layer}.{name}", path=f"{base}/{layer}/{name}", source="parquet",
-                                      schema=schema) if not spark.catalog.tableExists(f"{layer}.{name}") else None
+            if not spark.catalog.tableExists(f"{layer}.{name}"):
+                spark.catalog.createTable(f"{layer}.{name}", path=f"{base}/{layer}/{name}", source="parquet",
+                                          schema=schema)
     rows = [(layer, t.name) for layer in layers for t in spark.catalog.listTables(layer)]
     return spark.createDataFrame(rows, "layer string, table string").orderBy("layer", "table")

@@ -98,3 +98,16 @@ def test_drift_uses_four_months_from_latest_minus_three(spark):
     assert r.retrain is True
     empty = metrics.drift_check(df.filter(F.lit(False)), 4.68).first()
     assert empty.retrain is False
+
+
+def test_init_layers_creates_tables_once_and_lists_them(spark):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from panelcast.sources.tables import init_layers
+
+    root = fresh_dir(spark, "layers")
+    schema = StructType([StructField("k", StringType())])
+    listed = init_layers(spark, root, {"bronze": {"retail": schema}, "gold": {"features": schema}}, ["bronze", "gold"])
+    again = init_layers(spark, root, {"bronze": {"retail": schema}}, ["bronze", "gold"])
+    assert [tuple(r) for r in listed.collect()] == [("bronze", "retail"), ("gold", "features")]
+    assert again.count() == 2
