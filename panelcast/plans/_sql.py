@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference queries of the jobs.
+"""SQL fragments shared by the SQL statements of what the jobs return.
 
-The reference queries state, in plain SQL over the input tables registered
+Those statements say, in plain SQL over the input tables registered
 under their own names, what a job returns; the tests run them on DuckDB and
 compare. These fragments are the SQL forms of the scalar functions in
 :mod:`panelcast.functions`.

@@ -268,8 +268,9 @@ def retrain_with_signals(spark: SparkSession, data_dir: str) -> DataFrame:
         fitted = model.train_pooled_model(rows.filter(F.col("split") == "train"), feats)
         scored = model.score(fitted, rows.filter(F.col("split") == "test"), feats)
         m = model.holdout_mape(scored).first()["mape"]
-        results.append((name, m, rows.filter(F.col("split") == "train").count(),
-                        rows.filter(F.col("split") == "test").count(), len(feats)))
+        sizes = rows.agg(F.count_if(F.col("split") == "train").alias("train"),
+                         F.count_if(F.col("split") == "test").alias("test")).first()
+        results.append((name, m, sizes["train"], sizes["test"], len(feats)))
     base_mape = results[0][1]
     out = spark.createDataFrame(
         [(n, m, tr, te, k, (m - base_mape) / base_mape if base_mape else None) for n, m, tr, te, k in results],

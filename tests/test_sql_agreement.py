@@ -1,4 +1,4 @@
-"""Every job that has a reference query agrees with it on DuckDB.
+"""Every job that has an SQL statement of its result agrees with it on DuckDB.
 
 A job ``name`` in a module of :mod:`panelcast.plans` is paired with the
 module constant ``NAME_SQL``. The comparison runs on the small copy of the
@@ -32,10 +32,10 @@ def _pairs():
 
 
 @pytest.mark.parametrize("job,sql", _pairs())
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_job_matches_its_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
 
 
 @pytest.mark.parametrize("job,sql", _pairs())
-def test_job_matches_reference_sql_on_small_tables(spark, small_dir, job, sql):
+def test_job_matches_its_sql_on_small_tables(spark, small_dir, job, sql):
     assert_matches_sql(job(spark, small_dir), small_dir, sql)
