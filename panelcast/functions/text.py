@@ -17,11 +17,13 @@ def strip_space(col: Column | str) -> Column:
 def contains_any(text: Column, phrases) -> Column:
     """True when ``text`` contains any of ``phrases`` as a plain substring.
 
-    ``exists`` over a literal array stays a native expression; a null text
-    gives null, so callers coalesce.
+    A chain of ``contains`` tests on literals, which whole-stage code
+    generation compiles; a null text gives null, so callers coalesce.
     """
-    arr = F.array(*[F.lit(p) for p in phrases])
-    return F.exists(arr, lambda p: F.contains(text, p))
+    out = F.lit(False)
+    for p in phrases:
+        out = out | F.contains(text, F.lit(p))
+    return out
 
 
 def slug_name(text: Column, prefix: str = "", lower: bool = False, max_len: int | None = None) -> Column:

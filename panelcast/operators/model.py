@@ -114,3 +114,23 @@ def holdout_mape(scored: DataFrame, by: str | None = None, actual: str = "value"
 
 def gbt_stage(model: PipelineModel):
     return model.stages[-1]
+
+
+def compare_feature_sets(sets, params: Mapping[str, object] = MODEL_PARAMS, label: str = "value"):
+    """Fit and test one model per feature set on the same split; MAPE, sizes and change against the first.
+
+    ``sets`` maps a name to ``(rows, features)``, where ``rows`` carry a
+    ``split`` column of ``train`` and ``test``. Returns, per set in order,
+    ``(name, mape, train_rows, test_rows, n_features, relative_change)``;
+    only these figures reach the driver.
+    """
+    results = []
+    for name, (rows, feats) in sets.items():
+        fitted = train_pooled_model(rows.filter(F.col("split") == "train"), feats, params, label)
+        scored = score(fitted, rows.filter(F.col("split") == "test"), feats)
+        m = holdout_mape(scored, actual=label).first()["mape"]
+        sizes = rows.agg(F.count_if(F.col("split") == "train").alias("train"),
+                         F.count_if(F.col("split") == "test").alias("test")).first()
+        results.append((name, m, sizes["train"], sizes["test"], len(feats)))
+    base = results[0][1] if results else None
+    return [(*r, ((r[1] - base) / base) if base and r[1] is not None else None) for r in results]

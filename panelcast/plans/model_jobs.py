@@ -263,17 +263,10 @@ def retrain_with_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     with_sig = features.complete_rows(
         base.filter(F.col("cpi_lag1").isNotNull() & F.col("gas_price_cents_per_litre_lag1").isNotNull())
         .fillna(0.0, subset=trend_cols), [*FEATURES, *lag_cols])
-    results = []
-    for name, rows, feats in (("base", base, list(FEATURES)), ("with_signals", with_sig, [*FEATURES, *lag_cols])):
-        fitted = model.train_pooled_model(rows.filter(F.col("split") == "train"), feats)
-        scored = model.score(fitted, rows.filter(F.col("split") == "test"), feats)
-        m = model.holdout_mape(scored).first()["mape"]
-        sizes = rows.agg(F.count_if(F.col("split") == "train").alias("train"),
-                         F.count_if(F.col("split") == "test").alias("test")).first()
-        results.append((name, m, sizes["train"], sizes["test"], len(feats)))
-    base_mape = results[0][1]
+    compared = model.compare_feature_sets({"base": (base, list(FEATURES)),
+                                           "with_signals": (with_sig, [*FEATURES, *lag_cols])})
     out = spark.createDataFrame(
-        [(n, m, tr, te, k, (m - base_mape) / base_mape if base_mape else None) for n, m, tr, te, k in results],
+        compared,
         "feature_set string, mape double, train_rows bigint, test_rows bigint, n_features int, relative_change double",
     )
     metric_rows = out.select(F.concat(F.lit("mape_"), F.col("feature_set")).alias("metric"), F.col("mape").alias("value"))
