@@ -31,8 +31,8 @@ from panelcast.llm.textarrays import Texts
 
 #: The vocabulary file that jobs use, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
-#: Encoded words that a Python process remembers before it starts afresh.
-MAX_REMEMBERED = 300_000
+#: Encoded words that a Python process remembers before it forgets those not met lately.
+MAX_REMEMBERED = 500_000
 
 _END = 0x10000  # added to the last character of a word, so that word ends are letters of their own
 
@@ -78,6 +78,7 @@ class WordBpe:
         self._endings.make_automaton()
         self._fits: dict[tuple[int, int], bool] = {}
         self._known: dict[str, list[int]] = {}
+        self._older: dict[str, list[int]] = {}
         self._split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
 
     @staticmethod
@@ -134,6 +135,8 @@ class WordBpe:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text: special tokens as such, the rest normalised, split into words and encoded."""
+        if not self._special.search(text):
+            return self._plain(text)
         found, at = [], 0
         for match in self._special.finditer(text):
             found += self._plain(text[at : match.start()])
@@ -144,21 +147,21 @@ class WordBpe:
     def _plain(self, text: str) -> list[int]:
         if not text:
             return []
+        if len(self._known) > MAX_REMEMBERED // 2:
+            self._known, self._older = {}, self._known
         known, found = self._known, []
-        if len(known) > MAX_REMEMBERED:
-            known.clear()
         for word in self._words(text):
             ids = known.get(word)
             if ids is None:
-                ids = known[word] = self.encode_word(word)
-            found += ids
-        return found
+                ids = known[word] = self._older.get(word) or self.encode_word(word)
+            found.append(ids)
+        return found[0] if len(found) == 1 else [i for ids in found for i in ids]
 
     def _words(self, text: str) -> list[str]:
         """The normalised words of a text in byte letters."""
         plain = text.isprintable()
         if plain and text.isascii():
-            return self._split.findall(text.lower())
+            return [text.lower()] if text.isalpha() else self._split.findall(text.lower())
         if plain and max(text) < "\u0250":  # Latin letters, which no normal form changes
             return [w.encode().decode("latin-1").translate(_LETTERS) for w in self._split.findall(text.lower())]
         rules = self._rules
@@ -179,19 +182,20 @@ class WordMemory:
     """Remembers what ``make`` gives for a word, over the batches and tasks of a Python process."""
 
     def __init__(self, make):
-        self.make, self.known = make, {}
+        self.make, self.known, self.older = make, {}, {}
 
     def of(self, texts: Texts) -> tuple[list, np.ndarray]:
         """What ``make`` gives for each distinct word of the texts, and which of these each word is."""
         _, first, place = np.unique(texts.word_hashes(), return_index=True, return_inverse=True)
-        known, make = self.known, self.make
-        if len(known) > MAX_REMEMBERED:
-            known.clear()
+        if len(self.known) > MAX_REMEMBERED // 2:
+            self.known, self.older = {}, self.known
+        known, older, make = self.known, self.older, self.make
         found = []
         for word in texts.word_bytes(first):
             value = known.get(word)
             if value is None:
-                value = known[word] = make(word.decode())
+                value = older.get(word)
+                known[word] = value = make(word.decode()) if value is None else value
             found.append(value)
         return found, place
 
