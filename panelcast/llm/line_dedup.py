@@ -64,27 +64,20 @@ def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """The lines to remove: ``doc`` and ``line``, counted from 0."""
     weights = word_weights(docs, key, text)
     lines = _keyed(_lines(docs, key, text), weights)
-    bit = "shiftleft(1L, cast(w & 63 as int))"
-    lines = lines.select(
+    lines = written(lines.select(
         "doc", "line", F.size("words").alias("n"),
         F.xxhash64(F.lit(1), "words").alias("set_1"), F.xxhash64(F.lit(2), "words").alias("set_2"),
-        F.expr(f"aggregate(words, 0L, (b, w) -> if(w & 64 = 0, b | {bit}, b))").alias("low"),
-        F.expr(f"aggregate(words, 0L, (b, w) -> if(w & 64 = 0, b, b | {bit}))").alias("high"),
-        F.expr("slice(words, 1, size(words) - (4 * size(words) + 4) div 5 + 1)").alias("rare"))
-    lines = written(lines, "lines")
-    sets = lines.groupBy("set_1", "set_2").agg(F.min(F.struct("doc", "line", "n", "low", "high", "rare")).alias("s"))
-    sets = written(sets.select("set_1", "set_2", "s.*"), "line-sets")
-
-    # Sizes of matching lines differ by a quarter at most: they lie in one class or in neighbouring ones.
-    size_class = F.floor(F.log(1.25, "n") + 1e-9)
-    rare = sets.select("doc", "line", "n", "low", "high", size_class.alias("size"), F.posexplode("rare").alias("at", "word"))
-    shorter = rare.withColumn("size", F.explode(F.array("size", F.col("size") + 1))).alias("a")
+        F.expr("aggregate(words, 0L, (b, w) -> b | shiftleft(1L, cast(w & 63 as int)))").alias("bits"),
+        F.expr("transform(slice(words, 1, size(words) - (4 * size(words) + 4) div 5 + 1), w -> cast(w & 4294967295 as int))")
+        .alias("rare")), "lines")
+
+    rare = (lines.groupBy("set_1", "set_2").agg(F.min(F.struct("doc", "line", "n", "bits", "rare")).alias("s"))
+            .select("s.doc", "s.line", "s.n", "s.bits", F.posexplode("s.rare").alias("at", "word")))
     need = "(4 * (a.n + b.n) + 8) div 9"
-    pairs = shorter.join(rare.alias("b"), F.expr(f"""
-        a.word = b.word and a.size = b.size and 4 * b.n <= 5 * a.n
-        and (a.n < b.n or a.n = b.n and (a.doc < b.doc or a.doc = b.doc and a.line < b.line))
-        and least(a.n - a.at, b.n - b.at) >= {need}
-        and bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high) <= a.n + b.n - 2 * ({need})"""))
+    pairs = rare.alias("a").join(rare.alias("b"), F.expr(f"""
+        a.word = b.word and a.n <= b.n and 4 * b.n <= 5 * a.n
+        and (a.n < b.n or a.doc < b.doc or a.doc = b.doc and a.line < b.line)
+        and least(a.n - a.at, b.n - b.at) >= {need} and bit_count(a.bits ^ b.bits) <= a.n + b.n - 2 * ({need})"""))
     pairs = written(pairs.selectExpr("a.doc a_doc", "a.line a_line", "b.doc b_doc", "b.line b_line").distinct(), "line-pairs")
 
     ends = pairs.selectExpr("a_doc doc", "a_line line").unionByName(pairs.selectExpr("b_doc doc", "b_line line")).distinct()
@@ -96,6 +89,7 @@ def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     later = matched.select(F.greatest(F.struct(F.col("a_doc").alias("doc"), F.col("a_line").alias("line")),
                                       F.struct(F.col("b_doc").alias("doc"), F.col("b_line").alias("line"))).alias("s"))
     later = later.select("s.*").distinct().withColumn("gone", F.lit(True))
+    sets = lines.groupBy("set_1", "set_2").agg(F.min(F.struct("doc", "line")).alias("s")).select("set_1", "set_2", "s.*")
     judged = sets.join(later, ["doc", "line"], "left").select(
         "set_1", "set_2", F.col("doc").alias("first_doc"), F.col("line").alias("first_line"), "gone")
     return (lines.select("doc", "line", "set_1", "set_2").join(judged, ["set_1", "set_2"])
