@@ -68,7 +68,7 @@ def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         "doc", "line", F.size("words").alias("n"),
         F.xxhash64(F.lit(1), "words").alias("set_1"), F.xxhash64(F.lit(2), "words").alias("set_2"),
         F.expr("aggregate(words, 0L, (b, w) -> b | shiftleft(1L, cast(w & 63 as int)))").alias("bits"),
-        F.expr("transform(slice(words, 1, size(words) - (4 * size(words) + 4) div 5 + 1), w -> cast(w & 4294967295 as int))")
+        F.expr("transform(slice(words, 1, size(words) - (4 * size(words) + 4) div 5 + 1), w -> cast((w & 4294967295) - 2147483648 as int))")
         .alias("rare")), "lines")
 
     rare = (lines.groupBy("set_1", "set_2").agg(F.min(F.struct("doc", "line", "n", "bits", "rare")).alias("s"))
