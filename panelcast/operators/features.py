@@ -52,10 +52,10 @@ def rolling_columns(sizes: Sequence[int] = ROLLING_SIZES, value_col: str = "valu
 
     Nulls are skipped and short frames allowed. The mean is taken over a
     fixed-scale decimal so the rounding is exact rather than subject to
-    binary floating-point error.
+    binary floating-point error; a value of more than 20 whole digits is an error.
     """
     w = _window(keys, time_col)
-    dec = F.col(value_col).cast("decimal(24,4)")
+    dec = F.col(value_col).cast("decimal(28,8)")
     return [F.round(F.avg(dec).over(w.rowsBetween(-n, -1)), 2).cast("double").alias(rolling_name(n)) for n in sizes]
 
 

@@ -159,7 +159,7 @@ def compare_to_baseline(runs: DataFrame, categories, champion_name: str = POOLED
     base = newest_score(runs, baseline_name).select(F.col("mape").alias("b_mape"))
     cats = runs.sparkSession.createDataFrame([(c,) for c in categories], "naics_code string")
     per_cat = runs.filter(F.col("metric").startswith("mape_")).select(
-        F.col("run_id").alias("c_run"), F.substring(F.col("metric"), 6, 100).alias("naics_code"), "value"
+        F.col("run_id").alias("c_run"), F.expr("substring(metric, 6)").alias("naics_code"), "value"
     ).groupBy("c_run", "naics_code").agg(F.min("value").alias("cat_mape"))
     both = champ.crossJoin(base)
     out = both.crossJoin(F.broadcast(cats)).join(per_cat, ["c_run", "naics_code"], "left")

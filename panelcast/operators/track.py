@@ -64,7 +64,7 @@ def latest_accepted(history: DataFrame, batch_col: str = "run_date", keys: Seque
         F.max(F.col("_n")).alias("_max_n"),
     ).join(rows.groupBy(batch_col).agg(F.count_if(null_key).alias("_nulls")), batch_col)
     ok = bad.filter((F.col("_max_n") <= 1) & (F.col("_nulls") == 0)).select(batch_col)
-    accepted = rows.join(F.broadcast(ok), batch_col, "left_semi")
+    accepted = rows.join(ok, batch_col, "left_semi")
     w = Window.partitionBy(*keys).orderBy(F.col(batch_col).desc())
     return accepted.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r").select(*history.columns)
 

@@ -19,9 +19,9 @@ from panelcast.plans import forecast_jobs, layer_jobs, model_jobs, track_jobs
 from panelcast.plans.model_jobs import category_name
 from panelcast.session import read_table
 
-BLOCKED_REPLY = "I can only help with Canadian CPG retail demand forecasting questions."
-OFF_TOPIC_REPLY = ("I'm specialized in Canadian CPG retail demand forecasting. Please ask me about retail sales "
-                   "forecasts, data freshness, or forecast accuracy for Canadian provinces.")
+BLOCKED_REPLY = "This request was not carried out."
+OFF_TOPIC_REPLY = ("No answer is available here for that. Questions can be about next month's sales of a category in a "
+                   "province, what drives them, how far forecasts were off, and how recent the data is.")
 NEED_CONTEXT_REPLY = "Which category (445, 455, 456, 457 or 458) and province do you mean?"
 
 TOOL_KEYWORDS = (
@@ -46,7 +46,13 @@ def answer_forecast_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     turns = read_table(spark, data_dir, "chat_turns")
     screened = messages.screen_messages(turns)
     context = messages.session_context(screened)
-    qs = screened.join(context.select("message_id", "category", "geo"), "message_id", "left")
+    # A message sent twice has context under one of its ids only: give it to every copy of the same turn.
+    turn = ["session_id", "turn", "content"]
+    known = (screened.select("message_id", *turn).join(context.select("message_id", "category", "geo"), "message_id")
+             .groupBy(*[F.col(c).alias(f"same_{c}") for c in turn])
+             .agg(F.min("category").alias("category"), F.min("geo").alias("geo")))
+    same = [F.col(c).eqNullSafe(F.col(f"same_{c}")) for c in turn]
+    qs = screened.join(known, same, "left").drop(*[f"same_{c}" for c in turn])
     qs = qs.withColumn("tool", F.when(F.col("verdict") == "ok", choose_tool(F.col("content"))))
 
     fc = forecast_jobs.forecast_next_month(spark, data_dir).select(
@@ -62,9 +68,9 @@ def answer_forecast_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = model_jobs.model_accuracy(spark, data_dir).select(F.col("naics_code").alias("category"),
                                                             F.col("mape").alias("_acc"))
 
-    j = (qs.join(F.broadcast(fc), ["category", "geo"], "left")
-         .join(F.broadcast(cmp), "category", "left")
-         .join(F.broadcast(acc), "category", "left")
+    j = (qs.join(fc, ["category", "geo"], "left")
+         .join(cmp, "category", "left")
+         .join(acc, "category", "left")
          .crossJoin(F.broadcast(fresh)))
     name = F.coalesce(category_name(F.col("category")), F.col("category"))
     forecast_reply = F.concat(

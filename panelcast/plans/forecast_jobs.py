@@ -26,7 +26,7 @@ def _decorate(spark: SparkSession, data_dir: str, predicted: DataFrame) -> DataF
         F.max(F.when(F.col("rank") == 1, F.col("driver"))).alias("_d1"),
         F.max(F.when(F.col("rank") == 2, F.col("driver"))).alias("_d2"),
     )
-    df = predicted.join(F.broadcast(acc), "naics_code", "left").join(F.broadcast(drivers), "naics_code", "left")
+    df = predicted.join(acc, "naics_code", "left").join(drivers, "naics_code", "left")
     df = df.withColumn("mape", F.coalesce(F.col("_acc"), F.lit(DEFAULT_MAPE)))
     low, high = error_band(F.col("predicted_value"), F.col("mape"))
     return df.select(

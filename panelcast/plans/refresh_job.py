@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.constants import DRIFT_FACTOR
-from panelcast.operators import metrics, track
+from panelcast.operators import metrics
 from panelcast.plans import layer_jobs, message_jobs, model_jobs, signal_jobs, track_jobs
 from panelcast.plans.layer_jobs import lakehouse
 from panelcast.session import fresh_dir
@@ -45,7 +45,7 @@ def monthly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
             out = fn(spark, data_dir)
             detail = describe(out)
         except Exception as exc:
-            steps.append((name, "failed", f"{type(exc).__name__}: {exc}"[:500], time.time() - start))
+            steps.append((name, "failed", f"{type(exc).__name__}: {exc}", time.time() - start))
             raise
         steps.append((name, "succeeded", detail, time.time() - start))
         return out
@@ -65,18 +65,12 @@ def monthly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
             steps.append(("train", "skipped", "error within threshold", 0.0))
         run("backtest", model_jobs.backtest_track_record)
         run("evaluate", message_jobs.evaluate_agent_answers)
-        run("overrides", _pending, lambda df: str(df.first().asDict()))
+        run("overrides", track_jobs.pending_overrides, lambda df: str(df.first().asDict()))
     finally:
         _log_steps(spark, data_dir, steps)
     return spark.createDataFrame(steps, STEP_SCHEMA)
 
 
-def _pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the track record still waiting for an actual value."""
-    lake = lakehouse(spark, data_dir)
-    return track.pending_overrides(lake.read("gold", "predictions"))
-
-
 def _log_steps(spark: SparkSession, data_dir: str, steps) -> None:
     if not steps:
         return

@@ -115,7 +115,7 @@ def category_accuracy(model_runs: DataFrame, categories=TARGET_CATEGORIES, run_n
     named = model_runs.filter(F.col("run_name") == run_name)
     newest = named.groupBy().agg(F.max(F.struct("started_at", "run_id")).alias("n")).select("n.run_id")
     vals = named.join(newest, "run_id", "left_semi").filter(F.col("metric").startswith("mape_"))
-    return vals.groupBy(F.substring(F.col("metric"), 6, 100).alias("naics_code")).agg(F.min("value").alias("mape"))
+    return vals.groupBy(F.expr("substring(metric, 6)").alias("naics_code")).agg(F.min("value").alias("mape"))
 
 
 def error_band_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,3 +292,12 @@ def backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 BACKTEST_BY_MONTH_SQL = f"""WITH {_TRACK_CTE}
 SELECT ref_date, avg(pct_error) AS mean_pct_error, count(*) AS rows, count(pct_error) AS scored_rows
 FROM track GROUP BY ref_date"""
+
+
+def pending_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planners' forecast overrides still waiting for an actual value, and all overrides."""
+    return track.pending_overrides(read_table(spark, data_dir, "forecast_overrides"))
+
+
+PENDING_OVERRIDES_SQL = """
+SELECT count(*) FILTER (WHERE actual_value IS NULL) AS pending, count(*) AS total FROM forecast_overrides"""

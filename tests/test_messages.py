@@ -97,3 +97,15 @@ def test_answer_scoring(spark):
     summary = {r.tier: (r.passed, r.total, r.pass_pct) for r in evaluation.eval_summary(
         evaluation.score_answers(cases, answers)).collect()}
     assert summary == {"1": (1, 2, 50.0), "1b": (1, 3, 33.3), "2": (1, 1, 100.0)}
+
+
+def test_a_message_sent_twice_gets_the_same_answer(spark, small_dir):
+    from panelcast.plans.answer_jobs import answer_forecast_questions
+
+    replies = answer_forecast_questions(spark, small_dir).cache()
+    asked = replies.where("verdict = 'ok'")
+    assert asked.count() > 0 and replies.count() == replies.select("message_id").distinct().count()
+    copies = asked.where("session_id is not null").join(
+        spark.read.parquet(f"{small_dir}/chat_turns.parquet").select("message_id", "content"), "message_id")
+    per_turn = copies.groupBy("session_id", "turn", "content").agg({"reply": "max", "message_id": "count"})
+    assert per_turn.count() == copies.select("session_id", "turn", "content", "reply").distinct().count()
