@@ -6,10 +6,12 @@ each counts; an empty bin borrows from another that a fixed random order names.
 Signature bands of a few rows name buckets, and texts that share one are
 candidates.
 
-A bucket links its members to one of them, not each to each. Members that this
-leaves in different groups are linked again through other members, more of them
-each time, until every pair of a bucket is in one group or was compared.
-Links are confirmed on the full sets. Texts of equal sets are handled as one
+A bucket links its members to its most central one, not each to each. Members
+that this leaves in different groups are linked again through other members, more
+of them each time, until every pair of a bucket is in one group or was ruled out.
+What two texts share is at most what both share with the central one, and what
+they share beside it; that rules out most of these pairs before their sets are
+read. Links are confirmed on the full sets. Texts of equal sets are handled as one
 throughout, so a large group of copies costs no more than a single text.
 
 A text of fewer words than a run has is one run. A text without words, or null,
@@ -25,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from panelcast.llm.components import components
 from panelcast.llm.frames import map_texts, written
@@ -36,7 +39,7 @@ SIMILAR_PERCENT = 80
 BANDS, BAND_ROWS = 32, 4
 
 #: How many times more members link a bucket's rest in each further round.
-HUB_GROWTH = 16
+HUB_GROWTH = 256
 
 _BINS = BANDS * BAND_ROWS
 _EDGES = np.arange(_BINS, dtype=np.uint64) << np.uint64(64 - _BINS.bit_length() + 1)
@@ -115,6 +118,48 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "a_set", "b_set").mapInArrow(compare, pairs.select("a", "b").schema)
 
 
+def _beside_hub(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each ``doc`` and ``first``: the size of doc's set, how much of it ``first`` has, and the rest of it."""
+    own, other = sets.toDF("doc", "own"), sets.toDF("first", "other")
+
+    def compare(batches):
+        for batch in batches:
+            n, common, beside = [], [], []
+            for a, b in zip(batch.column(2), batch.column(3)):
+                x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+                left = np.setdiff1d(x, y, assume_unique=True)
+                n.append(len(x))
+                common.append(len(x) - len(left))
+                beside.append(left.view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(common, pa.int64()), pa.array(beside, pa.list_(pa.int64()))],
+                ["doc", "first", "n", "common", "beside"])
+
+    schema = pairs.select("doc", "first").schema.add("n", "long").add("common", "long").add("beside", ArrayType(LongType()))
+    return pairs.join(own, "doc").join(other, "first").select("doc", "first", "own", "other").mapInArrow(compare, schema)
+
+
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows ``bucket`` and ``doc`` of buckets with several members, one bucket for each set of members.
+
+    ``weight`` adds up the sizes of a document's buckets. It is largest for the
+    text that the others of a group were made from, which resembles most of them.
+    """
+    alike = members.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc")).alias("x"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y"))
+    alike = alike.where("n > 1").groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket"), F.count(F.lit(1)).alias("times"))
+    rows = members.join(alike.select("bucket", (F.col("n") * F.col("times")).alias("size")), "bucket")
+    return rows.join(rows.groupBy("doc").agg(F.sum("size").alias("weight")), "doc").select("bucket", "doc", "weight")
+
+
+def _still_split(rest: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of buckets that lie in several groups, each with its group's ``root`` and the bucket's largest group."""
+    grouped = rest.join(roots.toDF("doc", "root"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
+    sizes = grouped.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("m"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    return grouped.join(largest.select("bucket", F.col("m.root").alias("main"), F.col("m.n").alias("main_size")), "bucket")
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
                           size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """One row per document: its number of distinct runs, the smallest key its links reach, and whether it is that one."""
@@ -123,32 +168,37 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     classes = written(classes, "set-classes")
     single = sketched.join(classes.select(F.col("doc").alias(key)), key, "left_semi")
     members = single.select(F.col(key).alias("doc"), F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = written(members.join(shared.select("bucket"), "bucket"), "buckets")
+    buckets = written(_shared_buckets(members), "buckets")
 
     candidates = buckets.select(F.col("doc").alias(key)).distinct()
     sets = written(_full_sets(docs.select(key, text).join(candidates, key, "left_semi"), key, text, size), "shingle-sets")
-    roots, hubs_each = None, 1
+    buckets = buckets.withColumns({"root": F.col("doc"), "main": F.col("doc"), "main_size": F.lit(1)})
+    roots, hubs_each, measures, possible = None, 1, (), F.lit(True)
     while True:
-        hubs = buckets.groupBy("bucket", F.pmod(F.xxhash64("doc"), F.lit(hubs_each)).alias("_part")).agg(F.min("doc").alias("hub"))
-        hubs = written(hubs.select("bucket", "hub"), "hubs")
-        pairs = buckets.join(hubs, "bucket").where("doc <> hub")
-        if roots is not None:
-            pairs = (pairs.join(roots.toDF("doc", "doc_root"), "doc", "left").join(roots.toDF("hub", "hub_root"), "hub", "left")
-                     .where("coalesce(doc_root, doc) <> coalesce(hub_root, hub)"))
+        able = buckets.where((F.col("root") == F.col("main")) | (F.col("main_size") <= hubs_each))
+        hubs = able.groupBy("bucket", F.pmod(F.xxhash64("doc"), F.lit(hubs_each)).alias("_part")).agg(
+            F.max_by(F.struct("doc", "root", *measures), F.struct("weight", "doc")).alias("h"))
+        hubs = written(hubs.select("bucket", *[F.col(f"h.{c}").alias(f"hub_{c}") for c in ("doc", "root", *measures)]), "hubs")
+        pairs = buckets.join(hubs, "bucket").where((F.col("root") != F.col("hub_root")) & possible).withColumnRenamed("hub_doc", "hub")
         pairs = pairs.select(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")).distinct()
         found = written(_confirmed(pairs, sets, percent), "near-links")
         if roots is None:
             roots = components(found)
         elif not found.isEmpty():
             roots = components(roots.toDF("a", "b").unionByName(found))
-        # A hub was compared with its whole bucket. What is left matters where it lies in several groups.
-        rest = buckets.join(hubs.withColumnRenamed("hub", "doc"), ["bucket", "doc"], "left_anti")
-        grouped = rest.join(roots.toDF("doc", "root"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
-        split = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        buckets = written(rest.join(split.select("bucket"), "bucket", "left_semi"), "buckets")
+        # A hub was compared with all of its bucket that lay in other groups. The others matter where they lie in several.
+        rest = buckets.drop("root", "main", "main_size").join(hubs.select("bucket", F.col("hub_doc").alias("doc")), ["bucket", "doc"], "left_anti")
+        if not measures:
+            rest = rest.join(hubs.select("bucket", F.col("hub_doc").alias("first")), "bucket")
+        buckets = written(_still_split(rest, roots), "buckets")
         if buckets.isEmpty():
             break
+        if not measures:
+            beside = _beside_hub(buckets.select("doc", "first").distinct(), sets)
+            buckets = written(buckets.join(beside, ["doc", "first"]).drop("first"), "buckets")
+            measures = ("n", "common", "beside")
+            shared = F.least("common", "hub_common") + F.size(F.array_intersect("beside", "hub_beside"))
+            possible = shared * (100 + percent) >= (F.col("n") + F.col("hub_n")) * percent
         hubs_each *= HUB_GROWTH
 
     groups = classes.join(roots.toDF("doc", "root"), "doc", "left").select("digest", F.coalesce("root", "doc").alias("_root"))
