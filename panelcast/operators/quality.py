@@ -90,9 +90,10 @@ def silver_drop_rules(categories: Sequence[str] = TARGET_CATEGORIES,
     }
 
 
-def future_date_rule(as_of: Column) -> dict[str, Column]:
-    """The fail rule: no row dated after ``as_of``; a null date passes."""
-    return {"no_future_dates": F.col("ref_date").isNull() | (F.col("ref_date") <= as_of)}
+def future_date_rule(as_of: Column, date: Column | None = None) -> dict[str, Column]:
+    """The fail rule: no row dated after ``as_of``; a null date passes. ``date`` is ``ref_date`` unless given."""
+    date = F.col("ref_date") if date is None else date
+    return {"no_future_dates": date.isNull() | (date <= as_of)}
 
 
 def passes(rules: Mapping[str, Column]) -> Column:

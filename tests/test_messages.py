@@ -76,6 +76,15 @@ def test_tool_calls_in_both_forms_and_audit(spark):
     assert entries == {1: '{"category": "445", "geo": "Ontario"}', 2: '{"category": "457"}'}
 
 
+def test_json_arguments_are_parsed_strictly_and_numbers_kept_as_written(spark):
+    # Made-up assistant messages, some with deliberately broken JSON.
+    bodies = ['{"category": "445"} oops', "{'category': '1'}", '{"horizon": 4.50, "n": 1e3, "deep": {"a": [1.0, "x"]}, "no": null}',
+              '[1]', '{"n": NaN}', '', '{}', '{"ok": true}']
+    df = _turns(spark, [(i, "s", i, "assistant", f"<function=predict_next_month>{b}</function>") for i, b in enumerate(bodies)])
+    calls = {r.message_id: r.arguments for r in messages.tool_calls(df).collect()}
+    assert calls == {2: {"horizon": "4.50", "n": "1e3", "deep": '{"a":[1.0,"x"]}', "no": None}, 6: {}, 7: {"ok": "true"}}
+
+
 def test_answer_scoring(spark):
     cases = spark.createDataFrame([
         ("c1", "1", "phrase", "q", ["low"], ["error"], None, None),
