@@ -76,11 +76,6 @@ def find_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much more every document reads like those of good quality than like the corpus.
-
-    Labels grow with the documents, so they are merged with them and never broadcast.
-    """
+    """How much more every document reads like those of good quality than like the corpus."""
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    docs = read_table(spark, data_dir, "documents")
-    marked = docs.select("doc_id", "text").join(labels.hint("merge"), "doc_id", "left").withColumn("good", F.col("quality") == 1)
-    return lm_scoring.score_documents(docs, *lm_scoring.count_models(marked, "good"))
+    return lm_scoring.score_documents(read_table(spark, data_dir, "documents"), labels.where("quality = 1"))

@@ -212,10 +212,45 @@ def test_similar_lines(docs, texts):
 
 def test_language_models_prefer_the_target(spark):
     rows = labelled(spark).selectExpr("*", "quality = 1 good")
-    scores = lm_scoring.score_documents(rows, *lm_scoring.count_models(rows, "good")).join(rows, "doc_id").collect()
+    scores = lm_scoring.score_documents(rows, rows.where("good")).join(rows, "doc_id").collect()
     assert max(r["score"] for r in scores if r["good"]) < min(r["score"] for r in scores if not r["good"])
 
 
+def test_language_models_count_every_word_and_pair_by_itself(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 20_000)  # several blocks
+    many = " ".join(f"w{i}" for i in range(300_000))  # made up: more distinct words than a table of 2**18 slots has
+    rows = docs.select("doc_id", "text").union(spark.createDataFrame([(99, many), (3, texts[3]), (None, "one two")], "doc_id long, text string"))
+    given = [*texts.items(), (99, many), (3, texts[3]), (None, "one two")]
+    good = {0, 3, 9, 15}
+    counts = [collections.Counter(), collections.Counter()]
+    for i, text in given:
+        words = WORD.findall(text or "")
+        for count in counts[: 2 if i in good else 1]:
+            count.update(words)
+            count.update(zip(words, words[1:]))
+    totals = [sum(n for gram, n in count.items() if isinstance(gram, str)) for count in counts]
+    vocabulary = sum(isinstance(gram, str) for gram in counts[0])
+
+    def loss(words, count, scale):
+        found = 0.0
+        for before, word in zip([None, *words], words):
+            alone = (count[word] * scale + 0.5) / (totals[1] + 0.5 * vocabulary)
+            found -= np.log(0.6 * count[before, word] / count[before] + 0.4 * alone if count[before] else alone)
+        return found / len(words)
+
+    expected = []
+    for i, text in given:
+        words = WORD.findall(text or "")
+        near, far = (loss(words, counts[1], 1), loss(words, counts[0], totals[1] / totals[0])) if words else (None, None)
+        expected.append((i, len(words), near, far))
+    order = lambda r: (r[0] is None, r[0] or 0)
+    target = spark.createDataFrame([(i,) for i in [*good, 3, 12345]], "doc_id int")
+    found = sorted(map(tuple, lm_scoring.score_documents(rows, target).drop("score").collect()), key=order)
+    assert [r[:2] for r in found] == [r[:2] for r in sorted(expected, key=order)]
+    for mine, theirs in zip(found, sorted(expected, key=order)):
+        assert mine[2:] == (None, None) if theirs[2] is None else mine[2:] == pytest.approx(theirs[2:], rel=1e-9)
+
+
 def test_urls(spark):
     urls = [None, "no scheme", "http://a.NET/x", "https://w.example.net/en/1?q=/", "http://example.com/de/2#a", "http://net",
             "http://x.org/fr/", "http://casino-bets.example.com/en/1", "http://village-school.example.com/en/1"]
@@ -234,6 +269,5 @@ def test_empty_tables(empty):
     nothing = [
         quality_rules.judge_quality(empty, None), bpe.encoded_digests(empty, path), packing.pack_documents(empty, path),
         exact_dedup.duplicate_groups(empty), near_dedup.near_duplicate_groups(empty), substring_dedup.repeated_words(empty),
-        line_dedup.removed_lines(empty), lm_scoring.score_documents(empty, *lm_scoring.count_models(
-            empty.selectExpr("text", "true good"), "good"))]
+        line_dedup.removed_lines(empty), lm_scoring.score_documents(empty, empty)]
     assert [df.count() for df in nothing] == [0] * len(nothing)
