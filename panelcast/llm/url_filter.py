@@ -34,23 +34,23 @@ RULES = (
 UNWANTED = """
 https://casino-royal.example.com/play/12
 http://www.online-casino.example.org/en/4
-https://m.casino-win.example.net/slots
+https://m.casino-night.example.net/slots
 http://win-big-casino.example.com/bonus
-https://free-bets.example.org/en/77
+https://bets-today.example.org/en/77
 http://blog.best-bets.example.com/odds/3
 https://sports-bets.example.net/live
 http://www.free-money.example.com/now
-https://cheap-pills.example.org/order
+https://pills-direct.example.org/order
 http://m.diet-pills.example.com/en/9
 https://blog.pills-online.example.net/buy
 http://www.cheap-meds.example.com/shop
-https://adult-x.example.com/en/5
+https://adult-video.example.com/en/5
 http://www.adult-chat.example.net/cam
 https://m.xxx-adult.example.org/video/8
-http://ads-track.example.com/click
+http://banner-ads.example.com/click
 https://www.ad-tracker.example.net/pixel
 http://track-ads.example.org/en/1
-https://spam-farm.example.net/en/2
+https://spam-network.example.net/en/2
 http://link-farm.example.com/seo/44
 https://blog.spam-links.example.org/de/6
 http://www.poker-win.example.com/table
@@ -70,10 +70,10 @@ https://parliament.example.org/minutes
 http://m.chemistry.example.com/en/9
 https://blog.astronomy.example.net/moon
 http://www.bookshop.example.com/fr/8
-https://thermometer.example.com/en/5
-http://www.therein.example.net/es/31
-https://m.nation.example.org/news/8
-http://there.example.com/fr/14
+https://village-bakery.example.com/en/5
+http://www.garden-club.example.net/es/31
+https://m.daily-news.example.org/news/8
+http://travel-notes.example.com/fr/14
 https://www.orchestra.example.net/concerts
 http://theatre.example.org/en/1
 https://northern-birds.example.net/en/2

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelcast.llm import (
@@ -264,6 +265,12 @@ def test_urls(spark):
         ("casino-bets.example.com", "/en/1", None, "block"), ("village-school.example.com", "/en/1", None, "allow")]
 
 
+def test_labelled_urls_name_no_host_of_the_sample_pages(spark, small_dir):
+    name = F.regexp_extract(url_filter.host_of(F.col("url")), r"([^.]+)\.[^.]+\.[^.]+$", 1).alias("name")
+    pages = spark.read.parquet(f"{small_dir}/../sf0.01/pages.parquet").select(name).where("name <> ''")
+    assert pages.join(url_filter.known_urls(spark).select(name), "name").count() == 0
+
+
 def test_empty_tables(empty):
     path = bpe.vocabulary_path()
     nothing = [
