@@ -69,3 +69,17 @@ def filter_texts(docs: DataFrame, text: str, keep: Callable[[Texts], np.ndarray]
                 yield batch.slice(part.start, part.stop - part.start).filter(pa.array(keep(texts)))
 
     return docs.mapInArrow(run, docs.schema)
+
+
+def joined_by_group(rows: DataFrame, groups: DataFrame, on: str, size: str) -> DataFrame:
+    """Join rows to the one row of ``groups`` for their group, without sending a large group to one task.
+
+    ``size`` names the column of ``groups`` that holds how many rows each group has.
+    Groups with a hundredth of all rows or more, of which there are at most a
+    hundred, are broadcast; the others are shuffled.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = groups.where(F.col(size) * 100 >= total).drop(size)
+    small = groups.where(F.col(size) * 100 < total).drop(size)
+    rest = rows.join(F.broadcast(large.select(on)), on, "left_anti")
+    return rows.join(F.broadcast(large), on).unionByName(rest.join(small, on))

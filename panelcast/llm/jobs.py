@@ -14,6 +14,7 @@ from panelcast.llm import (
     packing,
     quality_discriminant,
     quality_rules,
+    simhash,
     substring_dedup,
     url_filter,
 )
@@ -79,3 +80,8 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more every document reads like those of good quality than like the corpus."""
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     return lm_scoring.score_documents(read_table(spark, data_dir, "documents"), labels.where("quality = 1"))
+
+
+def find_close_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its group of documents with close ones."""
+    return simhash.simhash_groups(read_table(spark, data_dir, "documents"))
