@@ -12,6 +12,7 @@ from panelcast.llm import (
     lm_scoring,
     near_dedup,
     packing,
+    phrases,
     quality_discriminant,
     quality_rules,
     simhash,
@@ -85,3 +86,8 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_close_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and its group of documents with close ones."""
     return simhash.simhash_groups(read_table(spark, data_dir, "documents"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of two to four words in every language of the documents."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"), top=2000)
