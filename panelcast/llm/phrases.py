@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,51 +99,39 @@ def windows(docs: DataFrame, text: str = "text", lang: str = "lang", size: int =
     return taken.mapInArrow(run, "lang string, window string, n long")
 
 
-def _beginnings(size: int, least: int):
-    """Count, in each batch of sorted windows, the phrases that they begin with.
+def _beginnings(window: pa.Array, n: np.ndarray, size: int, least: int) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
+    """Count the phrases that sorted windows begin with: number of words, phrases and counts.
 
     A phrase whose windows all lie inside the batch goes on if it is frequent. The
     first and last phrase of a batch always do, as neighbouring batches may add to them.
     """
-
-    def run(batches):
-        for batch in batches:
-            if not len(batch):
-                continue
-            lang, n = batch.column(0), batch.column(2).to_numpy()
-            window = batch.column(1).cast(pa.large_string())
-            offsets = np.frombuffer(window.buffers()[1], np.int64)[window.offset : window.offset + len(window) + 1]
-            data = np.frombuffer(window.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-            offsets = offsets - offsets[0]
-            lengths = np.diff(offsets)
-            # How many bytes each window has in common with the one before.
-            shorter = np.minimum(lengths[1:], lengths[:-1])
-            first = np.cumsum(shorter) - shorter
-            place = np.arange(shorter.sum()) + np.repeat(offsets[1:-1] - first, shorter)
-            differ = np.append(np.flatnonzero(data[place] != data[place - np.repeat(lengths[:-1], shorter)]), len(place))
-            common = np.minimum(differ[np.searchsorted(differ, first)] - first, shorter)
-            same_lang = np.array(lang.slice(1)) == np.array(lang.slice(0, len(lang) - 1))
-
-            joints = np.append(np.flatnonzero(data == _JOINT), len(data))
-            before = np.searchsorted(joints, offsets[:-1])
-            words = np.searchsorted(joints, offsets[1:]) - before + 1
-            for k in range(size + 1):
-                rows = np.flatnonzero(words >= k)
-                end = np.where(words == k, offsets[1:], joints[np.minimum(before + k - 1, len(joints) - 1)]) if k else offsets[:-1]
-                length = end - offsets[:-1]
-                goes_on = np.append(False, same_lang & (length[1:] == length[:-1]) & (common >= length[1:]) & (words[:-1] >= k))
-                heads = np.flatnonzero(~goes_on[rows])
-                if not len(heads):
-                    continue
-                sums = np.add.reduceat(n[rows], heads)
-                chosen = sums >= least
-                chosen[[0, -1]] = True
-                at = rows[heads[chosen]]
-                yield pa.RecordBatch.from_arrays(
-                    [lang.take(pa.array(at)), _strings(_SHOWN[data], offsets[at], end[at]), pa.array(np.full(len(at), k)), pa.array(sums[chosen])],
-                    ["lang", "phrase", "words", "n"])
-
-    return run
+    window = window.cast(pa.large_string())
+    offsets = np.frombuffer(window.buffers()[1], np.int64)[window.offset : window.offset + len(window) + 1]
+    data = np.frombuffer(window.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    lengths = np.diff(offsets)
+    # How many bytes each window has in common with the one before.
+    shorter = np.minimum(lengths[1:], lengths[:-1])
+    first = np.cumsum(shorter) - shorter
+    place = np.arange(shorter.sum()) + np.repeat(offsets[1:-1] - first, shorter)
+    differ = np.append(np.flatnonzero(data[place] != data[place - np.repeat(lengths[:-1], shorter)]), len(place))
+    common = np.minimum(differ[np.searchsorted(differ, first)] - first, shorter)
+
+    joints = np.append(np.flatnonzero(data == _JOINT), len(data))
+    before = np.searchsorted(joints, offsets[:-1])
+    words = np.searchsorted(joints, offsets[1:]) - before + 1
+    for k in range(size + 1):
+        rows = np.flatnonzero(words >= k)
+        end = np.where(words == k, offsets[1:], joints[np.minimum(before + k - 1, len(joints) - 1)]) if k else offsets[:-1]
+        length = end - offsets[:-1]
+        goes_on = np.append(False, (length[1:] == length[:-1]) & (common >= length[1:]) & (words[:-1] >= k))
+        heads = np.flatnonzero(~goes_on[rows])
+        if len(heads):
+            sums = np.add.reduceat(n[rows], heads)
+            chosen = sums >= least
+            chosen[[0, -1]] = True
+            at = rows[heads[chosen]]
+            yield k, _strings(_SHOWN[data], offsets[at], end[at]), sums[chosen]
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", size: int = LONGEST, least: int = LEAST_COUNT) -> DataFrame:
@@ -150,8 +139,18 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", size:
 
     ``words`` is a phrase's number of words. The phrase without words counts all words of its language.
     """
-    ordered = windows(docs, text, lang, size).repartitionByRange("lang", "window").sortWithinPartitions("lang", "window")
-    parts = ordered.mapInArrow(_beginnings(size, least), "lang string, phrase string, words long, n long")
+
+    def count(batches):
+        for batch in batches:
+            for name in batch.column(0).unique():
+                own = batch.filter(pc.equal(batch.column(0), name))
+                for words, phrase, n in _beginnings(own.column(1), own.column(2).to_numpy(), size, least):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(name, len(n)), phrase, pa.array(np.full(len(n), words)), pa.array(n)], ["lang", "phrase", "words", "n"])
+
+    # Windows are dealt by language first, so few partitions hold several. Sorting by the window alone is faster and enough.
+    ordered = windows(docs, text, lang, size).repartitionByRange("lang", "window").sortWithinPartitions("window")
+    parts = ordered.mapInArrow(count, "lang string, phrase string, words long, n long")
     return parts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
 
 
