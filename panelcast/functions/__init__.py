@@ -21,7 +21,7 @@ from panelcast.functions.periods import (
     parse_timestamp,
     utc_date,
 )
-from panelcast.functions.text import contains_any, extract_billions, result_json, slug_name, strip_space
+from panelcast.functions.text import contains_any, extract_billions, slug_name, strip_space
 
 __all__ = [
     "abs_error",
@@ -42,7 +42,6 @@ __all__ = [
     "parse_timestamp",
     "pct_error",
     "remap_code",
-    "result_json",
     "review_flag",
     "round_half_up",
     "slug_name",

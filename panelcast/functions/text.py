@@ -51,8 +51,3 @@ def extract_billions(text: Column) -> Column:
     pattern = r"(?iU)\$([0-9]+\.?[0-9]*)\s*(?:billion|b\b)"
     found = F.regexp_extract(text, pattern, 1)
     return F.when(found != "", found.try_cast("double"))
-
-
-def result_json(*cols: Column) -> Column:
-    """Serialize named columns as one JSON object, keeping null fields."""
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

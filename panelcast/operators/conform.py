@@ -88,8 +88,3 @@ def conform_retail(raw: DataFrame, pulled_at: Column, label_col: str | None = No
         pulled_at.cast("timestamp").alias("pulled_at"),
     )
     return out.filter(F.col("naics_code").isNotNull())
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping duplicates."""
-    return reduce(lambda a, b: a.unionByName(b), frames)

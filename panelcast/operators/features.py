@@ -9,6 +9,7 @@ single exchange, sort and Window node for them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from panelcast.constants import FEATURES, LAGS, MAJOR_PROVINCES, ROLLING_SIZES, TARGET_CATEGORIES
 from panelcast.functions import ordinal_encode
 from panelcast.operators.panel import SERIES_KEY
+from panelcast.session import shared_dir
 
 
 def _window(keys: Sequence[str], time_col: str) -> Window:
@@ -87,29 +89,41 @@ def calendar_month(d: Column) -> Column:
     return F.month(d).cast("int")
 
 
-def build_feature_table(panel: DataFrame, categories: Sequence[str] = TARGET_CATEGORIES,
-                        geos: Sequence[str] = MAJOR_PROVINCES) -> DataFrame:
-    """The ten-feature table over fixed category and place lists.
-
-    Lags and means see the full history, then the twelve-row warm-up drops,
-    then month and the two ordinal encodings are added.
-    """
-    feats = drop_warmup(window_features(panel))
-    return feats.withColumns({
+def encoded_features(panel: DataFrame, categories: Sequence[str] = TARGET_CATEGORIES,
+                     geos: Sequence[str] = MAJOR_PROVINCES, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Lags, trailing means, month and the two ordinal encodings of every row, over fixed category and place lists."""
+    return window_features(panel, keys).withColumns({
         "month": calendar_month(F.col("ref_date")),
         "naics_encoded": ordinal_encode(F.col("naics_code"), categories),
         "geo_encoded": ordinal_encode(F.col("geo"), geos),
     })
 
 
+def build_feature_table(panel: DataFrame, categories: Sequence[str] = TARGET_CATEGORIES,
+                        geos: Sequence[str] = MAJOR_PROVINCES, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """The ten-feature table over fixed category and place lists.
+
+    Lags and means see the full history, then the twelve-row warm-up drops.
+    """
+    return drop_warmup(encoded_features(panel, categories, geos, keys))
+
+
 def rank_encoding(df: DataFrame, col: str, out_col: str) -> DataFrame:
     """Rank from 1 of each distinct value of ``col`` in ascending code-point order.
 
-    Only the distinct values are ranked, so the single ordered partition
-    holds one row per value (codes or places), never the fact rows.
+    The distinct values are dealt to tasks by range and numbered in each; the
+    counts of the ranges before are added. So no task holds all of them, however many there are.
     """
+    spark = df.sparkSession
+    shared_dir(spark)
     distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
-    return distinct.select(col, F.row_number().over(Window.orderBy(col)).cast("int").alias(out_col))
+    numbered = distinct.repartitionByRange(col).sortWithinPartitions(col).select(
+        col, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_id")).checkpoint()
+    # One small record per range comes to the driver, whatever the number of values.
+    ranges = sorted(tuple(r) for r in numbered.groupBy("_range").agg(F.min("_id"), F.count(F.lit(1))).collect())
+    ends = accumulate((n for _, _, n in ranges), initial=0)
+    shifts = spark.createDataFrame([(part, end - first + 1) for (part, first, _), end in zip(ranges, ends)], "_range int, _shift long")
+    return numbered.join(F.broadcast(shifts), "_range").select(col, (F.col("_id") + F.col("_shift")).cast("int").alias(out_col))
 
 
 def build_panel_feature_table(panel: DataFrame, materialize: bool = True) -> DataFrame:
@@ -125,8 +139,6 @@ def build_panel_feature_table(panel: DataFrame, materialize: bool = True) -> Dat
     """
     windowed = window_features(panel)
     if materialize:
-        from panelcast.session import shared_dir
-
         shared_dir(panel.sparkSession)
         windowed = windowed.checkpoint()
     feats = drop_warmup(windowed).withColumn("month", calendar_month(F.col("ref_date")))

@@ -9,12 +9,13 @@ with the cluster rather than a single machine.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.constants import FEATURES, MODEL_PARAMS
@@ -41,20 +42,25 @@ LEVEL_FEATURES = FEATURES[:7]
 SCALE = "_scale"
 
 
+def positive_scale(scale_by: str, level_cols: Sequence[str] = LEVEL_FEATURES) -> Column:
+    """The row's scale: its own scale column, else its greatest level feature, else 1 for a history of zeros."""
+    found = [F.when(F.col(c).cast("double") > 0, F.col(c).cast("double")) for c in level_cols]
+    own = F.when(F.col(scale_by).cast("double") > 0, F.col(scale_by).cast("double"))
+    return F.coalesce(own, F.greatest(*found), F.lit(1.0))
+
+
 def scale_free(df: DataFrame, scale_by: str, level_cols: Sequence[str] = LEVEL_FEATURES,
                label: str = "value") -> DataFrame:
-    """Express level features and the target as ratios to each row's own scale column.
+    """Express level features and the target as ratios to each row's own scale.
 
     A panel whose series differ in size by orders of magnitude cannot be fitted
     by one tree ensemble on raw levels: trees are piecewise constant and do not
     extrapolate. Dividing by a scale known at forecast time (such as the
     trailing six-row mean) puts every series on one footing; predictions are
-    multiplied back. Rows with no positive scale get ratios of 0.
+    multiplied back. Every row has a positive scale, see :func:`positive_scale`.
     """
-    out = df.withColumn(SCALE, F.col(scale_by).cast("double"))
-    ratios = {c: F.coalesce(F.try_divide(F.col(c).cast("double"), F.col(SCALE)), F.lit(0.0))
-              for c in [*level_cols, label] if c in df.columns}
-    return out.withColumns(ratios)
+    out = df.withColumn(SCALE, positive_scale(scale_by, level_cols))
+    return out.withColumns({c: F.col(c).cast("double") / F.col(SCALE) for c in [*level_cols, label] if c in df.columns})
 
 
 def train_pooled_model(train: DataFrame, features: Sequence[str] = FEATURES,
@@ -63,14 +69,12 @@ def train_pooled_model(train: DataFrame, features: Sequence[str] = FEATURES,
     """Fit one model for all series on the complete training rows.
 
     Rows with a null or NaN feature or target are unused. With ``scale_by``
-    the model is fitted scale-free (see :func:`scale_free`) on the rows with
-    a positive scale. The training frame is persisted for the duration of the
+    the model is fitted scale-free (see :func:`scale_free`). The training frame is persisted for the duration of the
     fit, since every boosting round scans it.
     """
     cols = [*features, label]
     if scale_by is not None:
-        train = complete_rows(train, cols)
-        train = scale_free(train, scale_by, label=label).filter(F.col(SCALE) > 0)
+        train = scale_free(complete_rows(train, cols), scale_by, label=label)
     rows = complete_rows(train.select(*[F.col(c).cast("double").alias(c) for c in cols]), cols)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -96,15 +100,10 @@ def score(model: PipelineModel, df: DataFrame, features: Sequence[str] = FEATURE
     keep = rows.columns
     ratios = scale_free(rows.select(*keep, *[F.col(c).alias(f"_orig_{c}") for c in keep]), scale_by)
     cast = ratios.withColumns({c: F.col(c).cast("double") for c in features})
-    out = model.transform(cast).withColumn("prediction", F.col("prediction") * F.coalesce(F.col(SCALE), F.lit(0.0)))
+    out = model.transform(cast).withColumn("prediction", F.col("prediction") * F.col(SCALE))
     return out.select(*[F.col(f"_orig_{c}").alias(c) for c in keep], "prediction")
 
 
-def scorer(model: PipelineModel, features: Sequence[str] = FEATURES):
-    """The model as a DataFrame-to-DataFrame function, as taken by the forecasting operators."""
-    return lambda df: score(model, df, features)
-
-
 def holdout_mape(scored: DataFrame, by: str | None = None, actual: str = "value") -> DataFrame:
     """Test-row MAPE (fraction) and rows, overall or per group; zero actuals are skipped."""
     e = ape(F.col(actual), F.col("prediction"))
@@ -112,8 +111,25 @@ def holdout_mape(scored: DataFrame, by: str | None = None, actual: str = "value"
     return scored.groupBy(by).agg(*aggs) if by else scored.agg(*aggs)
 
 
-def gbt_stage(model: PipelineModel):
-    return model.stages[-1]
+def holdout_errors(scored: DataFrame, by: str, actual: str = "value") -> DataFrame:
+    """Rows and MAPE per group and, with ``overall`` true, of all rows, in one pass."""
+    errors = scored.withColumn("_e", ape(F.col(actual), F.col("prediction"))).rollup(by).agg(
+        F.grouping_id().alias("_all"), F.count(F.lit(1)).alias("rows"), F.avg("_e").alias("mape"))
+    return errors.select(by, "rows", "mape", (F.col("_all") == 1).alias("overall"))
+
+
+def fit_together(train_sets: Mapping[object, DataFrame], params: Mapping[str, object] = MODEL_PARAMS) -> dict[object, PipelineModel]:
+    """Fit one model per training set at the same time; the fits share the cluster.
+
+    Boosting rounds follow one another and leave most of a cluster idle on small
+    sets, so independent fits run side by side, a few at once. A set without rows gets no model.
+    """
+    def fit(rows: DataFrame) -> PipelineModel | None:
+        return None if complete_rows(rows, [*FEATURES, "value"]).isEmpty() else train_pooled_model(rows, params=params)
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        fits = {name: pool.submit(fit, rows) for name, rows in train_sets.items()}
+        return {name: done.result() for name, done in fits.items() if done.result() is not None}
 
 
 def compare_feature_sets(sets, params: Mapping[str, object] = MODEL_PARAMS, label: str = "value"):

@@ -115,16 +115,3 @@ def latest_per_series(df: DataFrame, keys: Sequence[str] = SERIES_KEY, time_col:
     others = [c for c in df.columns if c not in keys]
     agg = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in others]), F.col(time_col)).alias("_row"))
     return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
-
-
-def remap_codes(df: DataFrame, code_col: str = "naics_code", out_col: str = "new_code", mapping=None) -> DataFrame:
-    """Add the current-classification code of each code."""
-    from panelcast.functions import remap_code
-    from panelcast.constants import CODE_VINTAGE
-
-    return df.withColumn(out_col, remap_code(F.col(code_col), mapping or CODE_VINTAGE))
-
-
-def series_window(keys: Sequence[str] = SERIES_KEY, time_col: str = "ref_date") -> Window:
-    """The window over one series ordered by time."""
-    return Window.partitionBy(*keys).orderBy(time_col)

@@ -37,11 +37,11 @@ class QualityRuleViolation(RuntimeError):
 def cast_bronze(df: DataFrame) -> DataFrame:
     """Cast landed text to typed bronze columns; unreadable text becomes null.
 
-    Dates read ``yyyy-MM-dd`` or ``yyyy-MM``; values read plain or scientific
+    Dates read ``yyyy-MM-dd`` or ``yyyy-MM`` without padding; values read plain or scientific
     number text; pull times read ``yyyy-MM-dd HH:mm:ss``. Codes stay text.
     """
     casts = {
-        "ref_date": parse_period(F.col("ref_date")),
+        "ref_date": parse_period(F.col("ref_date"), trim=False),
         "value": parse_number(F.col("value")),
         "pulled_at": parse_timestamp(F.col("pulled_at")),
     }
@@ -59,10 +59,11 @@ def not_suppressed(status: Column, denied: Sequence[str] = SUPPRESSED_STATUS) ->
 
 
 def clean_panel(df: DataFrame, categories: Sequence[str] = TARGET_CATEGORIES,
-                geos: Sequence[str] = MAJOR_PROVINCES, allowed: Sequence[str] = USABLE_STATUS) -> DataFrame:
-    """Allow-list cleaning: target categories, major provinces, usable status; six columns."""
+                geos: Sequence[str] = MAJOR_PROVINCES, allowed: Sequence[str] = USABLE_STATUS,
+                columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
+    """Allow-list cleaning: target categories, major provinces, usable status; six columns unless named otherwise."""
     keep = F.col("naics_code").isin(*categories) & F.col("geo").isin(*geos) & allowed_status(F.col("status"), allowed)
-    return df.filter(keep).select(*SILVER_COLUMNS)
+    return df.filter(keep).select(*columns)
 
 
 def drop_suppressed(df: DataFrame, denied: Sequence[str] = SUPPRESSED_STATUS) -> DataFrame:

@@ -81,15 +81,6 @@ def run_rows(metrics: DataFrame, run_name: str, cutoff: Column, run_id: str | No
     )
 
 
-def metric_frame(df: DataFrame, metrics: Mapping[str, Column]) -> DataFrame:
-    """Unpivot named aggregate Columns over ``df`` to ``(metric, value)`` rows, in one scan."""
-    one = df.agg(*[c.cast("double").alias(f"m{i}") for i, c in enumerate(metrics.values())])
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("metric"), F.col(f"m{i}").alias("value")) for i, name in enumerate(metrics)
-    ])).alias("m")
-    return one.select(stack).select("m.metric", "m.value")
-
-
 def run_scores(runs: DataFrame, metric: str = "mape") -> DataFrame:
     """Per run: its smallest non-null ``metric`` value, with name, start and cutoff.
 

@@ -30,7 +30,7 @@ from panelcast.constants import (
     TRENDS_PREFIX,
     TRENDS_SOURCE,
 )
-from panelcast.functions import parse_period, slug_name
+from panelcast.functions import parse_number, parse_period, slug_name
 from panelcast.operators.panel import SERIES_KEY
 
 SIGNAL_COLUMNS = ("ref_date", "geo", "naics_code", "signal_name", "signal_value", "source", "pulled_at")
@@ -44,15 +44,24 @@ def lookup(mapping: Mapping[str, str], key: Column) -> Column:
 
 def conform_signal(df: DataFrame, value_col: str, name: str | Column, source: str | Column,
                    pulled_at: Column) -> DataFrame:
-    """Cast a signal feed to the seven-column long layout, adding constant name and source."""
+    """Cast a signal feed to the seven-column long layout, adding constant name and source.
+
+    Columns may be typed or landed text; text that is not a date, number or
+    time gives null.
+    """
+    types = dict(df.dtypes)
+
+    def typed(col: str | Column, parse, to: str) -> Column:
+        return parse(F.col(col)) if types.get(col) == "string" else F.col(col).cast(to)
+
     name_col = name if isinstance(name, Column) else F.lit(name)
     source_col = source if isinstance(source, Column) else F.lit(source)
     return df.select(
-        F.col("ref_date").cast("date").alias("ref_date"),
+        typed("ref_date", lambda c: parse_period(c, trim=False), "date").alias("ref_date"),
         F.col("geo").cast("string").alias("geo"),
         F.col("naics_code").cast("string").alias("naics_code"),
         name_col.cast("string").alias("signal_name"),
-        F.col(value_col).cast("double").alias("signal_value"),
+        typed(value_col, parse_number, "double").alias("signal_value"),
         source_col.cast("string").alias("source"),
         pulled_at.cast("timestamp").alias("pulled_at"),
     )
@@ -99,12 +108,6 @@ def conform_search_trends(raw: DataFrame, pulled_at: Column, terms: Mapping[str,
     return conform_signal(rows, "value", F.col("signal_name"), TRENDS_SOURCE, pulled_at)
 
 
-def unpivot_keywords(wide: DataFrame, date_col: str = "date") -> DataFrame:
-    """Keyword columns of a wide search-interest frame to ``(ref_date, keyword, interest)`` rows."""
-    keywords = [c for c in wide.columns if c != date_col]
-    return wide.unpivot([date_col], keywords, "keyword", "interest").withColumnRenamed(date_col, "ref_date")
-
-
 def broadcast_national(signals: DataFrame, geos: Sequence[str] = MAJOR_PROVINCES,
                        national: str = NATIONAL_GEO) -> DataFrame:
     """Copy national rows to each province and keep provincial rows; null places drop."""

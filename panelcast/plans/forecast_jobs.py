@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from panelcast.constants import DEFAULT_MAPE, FALLBACK_DRIVER, FEATURES, MODEL_NAME, CHAMPION_ALIAS
 from panelcast.functions import confidence_tier, error_band, error_pct_text, review_flag, to_billions
-from panelcast.operators import features, model, panel
-from panelcast.plans.layer_jobs import gold_features, lakehouse, retail_bronze_to_silver
-from panelcast.plans.model_jobs import category_name, champion, drivers_table, model_accuracy, _importance
+from panelcast.operators import features, forecast, model, panel
+from panelcast.plans.layer_jobs import lakehouse, retail_bronze_to_silver
+from panelcast.plans.model_jobs import category_name, champion, drivers_table, feature_table, importance, model_accuracy
 from panelcast.session import fresh_dir
 from panelcast.sources.files import export_json_document, export_json_lines
 
@@ -22,7 +22,7 @@ FORECAST_COLUMNS = ("naics_code", "geo", "target_month", "data_through", "predic
 def _decorate(spark: SparkSession, data_dir: str, predicted: DataFrame) -> DataFrame:
     """Add MAPE, band, tier, review flag and the top two drivers of each row's category."""
     acc = model_accuracy(spark, data_dir).select("naics_code", F.col("mape").alias("_acc"))
-    drivers = drivers_table(_importance(spark, data_dir)).groupBy("naics_code").agg(
+    drivers = drivers_table(importance(spark, data_dir)).groupBy("naics_code").agg(
         F.max(F.when(F.col("rank") == 1, F.col("driver"))).alias("_d1"),
         F.max(F.when(F.col("rank") == 2, F.col("driver"))).alias("_d2"),
     )
@@ -41,7 +41,7 @@ def _decorate(spark: SparkSession, data_dir: str, predicted: DataFrame) -> DataF
 def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, the champion's forecast from its newest complete row (anchor ``latest``)."""
     champ = champion(spark, data_dir)
-    gold = features.complete_rows(lakehouse(spark, data_dir).read("gold", "features"), FEATURES)
+    gold = features.complete_rows(feature_table(spark, data_dir), FEATURES)
     latest = panel.latest_per_series(gold)
     scored = model.score(champ.load(), latest).select(
         "naics_code", "geo", F.col("ref_date").alias("target_month"), F.col("ref_date").alias("data_through"),
@@ -54,24 +54,29 @@ def forecast_next_month_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, the forecast of the month after its newest data (anchor ``next``).
 
     A row with a null value is appended at the newest month plus one before
-    the features are built, so the forecast uses only observed months.
+    the features are built, so the forecast uses only observed months. A
+    series of fewer than twelve observed rows has no forecast.
     """
     champ = champion(spark, data_dir)
-    silver = retail_bronze_to_silver(spark, data_dir).filter(F.col("ref_date").isNotNull())
-    newest = silver.groupBy("naics_code", "geo").agg(F.max("ref_date").alias("data_through"))
-    appended = newest.select(
-        F.add_months("data_through", 1).alias("ref_date"), "geo", "naics_code",
-        F.lit(None).cast("string").alias("naics_description"), F.lit(None).cast("double").alias("value"),
-        F.lit(None).cast("string").alias("status"),
-    )
-    extended = silver.unionByName(appended)
-    feats = gold_features(extended).join(appended.select("naics_code", "geo", "ref_date"),
-                                         ["naics_code", "geo", "ref_date"], "left_semi")
-    scored = model.score(champ.load(), feats).join(newest, ["naics_code", "geo"]).select(
+    ahead = features.drop_warmup(forecast.next_month_features(retail_bronze_to_silver(spark, data_dir)))
+    scored = model.score(champ.load(), forecast.without_gaps(ahead))
+    return _decorate(spark, data_dir, scored.select(
         "naics_code", "geo", F.col("ref_date").alias("target_month"), "data_through",
-        F.col("prediction").alias("predicted_value"),
-    )
-    return _decorate(spark, data_dir, scored)
+        F.col("prediction").alias("predicted_value")))
+
+
+def forecast_to_month(spark: SparkSession, data_dir: str, target: str = "2026-07-01") -> DataFrame:
+    """Per series, a forecast of every month from the end of its data to ``target``.
+
+    Each month's prediction feeds the features of the months after it, so a report can
+    name a month that lies several months ahead of the data. The first month
+    is that of :func:`forecast_next_month_ahead`.
+    """
+    champ = champion(spark, data_dir).load()
+    months = forecast.forecast_months(retail_bronze_to_silver(spark, data_dir), lambda rows: model.score(champ, rows), target,
+                                      fresh_dir(spark, "forecast-months"))
+    return months.select("naics_code", "geo", F.col("ref_date").alias("target_month"), "step",
+                         F.add_months("ref_date", -F.col("step")).alias("data_through"), F.col("value").alias("predicted_value"))
 
 
 def report_records(forecasts: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from panelcast.constants import MAJOR_PROVINCES, TARGET_CATEGORIES
 from panelcast.operators import features, metrics, profile, quality, runs
 from panelcast.plans import _sql
-from panelcast.session import lake_root
+from panelcast.session import fresh_dir, lake_root
+from panelcast.sources import tables
 from panelcast.sources.tables import Lakehouse
 
 log = logging.getLogger(__name__)
@@ -60,7 +61,7 @@ def cast_bronze_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _TYPED_CTE = f"""typed AS (
-  SELECT file_name, landed_at, {_sql.parse_period('ref_date')} AS ref_date, geo, naics_code, naics_description,
+  SELECT file_name, landed_at, {_sql.parse_period('ref_date', trim=False)} AS ref_date, geo, naics_code, naics_description,
     {_sql.parse_number('value')} AS value, status, source_table,
     try_strptime(pulled_at, '%Y-%m-%d %H:%M:%S') AS pulled_at
   FROM retail_landing
@@ -99,7 +100,7 @@ def landing_drop_rules():
 
 
 def expect_or_drop_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows breaking each drop rule, and rows passing all of them."""
+    """Rows breaking each drop rule, and rows passing all of them; :func:`surviving_rows` returns the latter."""
     return quality.rule_counts(cast_bronze_types(spark, data_dir), landing_drop_rules())
 
 
@@ -150,9 +151,15 @@ def bronze_rows(landed: DataFrame) -> DataFrame:
 
 
 def load_retail_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed bronze snapshot of the landed files, one newest revision per month, place and code."""
-    lake = lakehouse(spark, data_dir)
-    out = lake.write_snapshot(bronze_rows(landing_rows(spark, data_dir)), "bronze", "retail")
+    """Typed bronze snapshot of the landed files, one newest revision per month, place and code.
+
+    A landed row dated in the future aborts the load before anything is written.
+    To load the other files nevertheless, see :func:`panelcast.plans.landing_jobs.load_landed_files`.
+    """
+    lake, landed = lakehouse(spark, data_dir), landing_rows(spark, data_dir)
+    dates = quality.cast_bronze(landed.filter(F.col("file_name").rlike(LANDING_FILE_PATTERN)))
+    quality.expect_or_fail(dates, quality.future_date_rule(F.lit(AS_OF).cast("date")))
+    out = lake.write_snapshot(bronze_rows(landed), "bronze", "retail")
     log.info("bronze retail rows loaded: %d", out.count())
     return out
 
@@ -253,7 +260,7 @@ def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lakehouse(spark, data_dir)
     from panelcast.plans.sql_functions import register_data_freshness
 
-    register_data_freshness(spark, lake.path("silver", "retail"), lake.path("gold", "features"))
+    register_data_freshness(spark, lake.location("silver", "retail"), lake.location("gold", "features"))
     return freshness(lake.read("silver", "retail"), gold)
 
 
@@ -313,3 +320,33 @@ def record_baseline_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run records appended for the three baselines: run name, metric and value per run."""
     scores = metrics.baseline_scores(silver_to_feature_table(spark, data_dir))
     return record_baselines(spark, data_dir, scores)
+
+
+#: The tables of a new lakehouse, by layer, with their columns.
+LAYER_TABLES = {
+    "bronze": {
+        "demand_statcan_retail": "ref_date date, geo string, naics_code string, naics_description string, value double, "
+                                 "status string, source_table string, pulled_at timestamp",
+        "demand_signals": "ref_date date, geo string, naics_code string, signal_name string, signal_value double, source string, "
+                          "pulled_at timestamp",
+    },
+    "silver": {"demand_retail_monthly": "ref_date date, geo string, naics_code string, naics_description string, value double, status string"},
+    "gold": {
+        "demand_feature_table": "ref_date date, geo string, naics_code string, naics_description string, value double, status string, "
+                                "lag_1m double, lag_2m double, lag_3m double, lag_6m double, lag_12m double, rolling_3m_avg double, "
+                                "rolling_6m_avg double, month int, naics_encoded int, geo_encoded int",
+        "demand_predictions": "ref_date date, naics_code string, category_name string, geo string, actual_value double, "
+                              "predicted_value double, abs_error double, pct_error double, model_version string, run_date date",
+    },
+    "governance": {
+        "ai_decision_log": "decision_id string, logged_at timestamp, agent_name string, action string, details string, model_version string",
+        "tool_call_history": "call_id string, called_at timestamp, agent_name string, tool_name string, parameters string, result_summary string",
+    },
+}
+
+
+def init_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up a new lakehouse that holds only the bronze sales so far; list its layers, tables, columns and rows."""
+    lake = Lakehouse(spark, fresh_dir(spark, "lakehouse"))
+    lake.write_snapshot(load_retail_bronze(spark, data_dir), "bronze", "demand_statcan_retail")
+    return tables.init_layers(lake, LAYER_TABLES)

@@ -1,17 +1,14 @@
 """Jobs of the pooled forecasting model: training, scoring, explanation and backtest.
 
-The champion of a data folder is the model last trained by
-:func:`train_pooled_model` in this application; later jobs (explanation,
-backtest, forecasts) load it from its stored path, and train it first when
-there is none yet.
+The champion of a data folder is kept in its model registry, with the path it
+is stored under. Later jobs (explanation, backtest, forecasts), also those of
+later sessions, load it from there and train it first when there is none yet.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,94 +30,97 @@ from panelcast.plans.layer_jobs import lakehouse, silver_to_feature_table
 from panelcast.plans.panel_jobs import feature_table_panel
 from panelcast.session import fresh_dir
 from panelcast.sources.files import write_csv
+from panelcast.sources.registry import ModelRegistry, ModelVersion
 from panelcast.sources.tables import Lakehouse
 
 log = logging.getLogger(__name__)
 
 BACKTEST_START, BACKTEST_END = "2025-01-01", "2026-02-01"
 PANEL_RUN_NAME = "xgboost_pooled_panel_v1"
+PANEL_MODEL = "panel_model"
 # The open panel mixes national totals with small towns, so its model is fitted scale-free.
 PANEL_SCALE = "rolling_6m_avg"
 KEYS = ("naics_code", "geo", "ref_date")
 
 
-@dataclass(frozen=True)
-class Champion:
-    run_id: str
-    version: int
-    path: str
-    cutoff: object
-    scale_by: str | None = None
-
-    def load(self) -> PipelineModel:
-        return PipelineModel.load(self.path)
-
-
-_CHAMPIONS: dict[tuple[str, str], Champion] = {}
+#: Folders whose feature table was built in this session, so that no job reads one of older data.
+_BUILT: set[str] = set()
 
 
 def category_name(code) -> F.Column:
     return lookup(CATEGORY_NAMES, code)
 
 
-def _fit_and_record(spark: SparkSession, lake: Lakehouse, table: DataFrame, run_name: str, by: str = "naics_code",
-                    scale_by: str | None = None):
-    """Split, fit on train rows, score test rows, save the model and record the run."""
+def _fit_and_record(lake: Lakehouse, registry: ModelRegistry, table: DataFrame, run_name: str,
+                    scale_by: str | None = None, contest: bool = False) -> tuple[ModelVersion, DataFrame]:
+    """Split, fit on train rows, score test rows, store the model and record the run.
+
+    Returns the stored version and its errors per code. The version becomes
+    champion; in a ``contest`` only if the standing champion does worse on the same test rows.
+    """
     split = features.time_holdout_split(table)
     cutoff = split.select("cutoff").first()
     cutoff = cutoff["cutoff"] if cutoff else None
-    complete = features.complete_rows(split, FEATURES).filter(F.col("value").isNotNull() & ~F.isnan("value"))
+    complete = features.complete_rows(split, (*FEATURES, "value"))
     fitted = model.train_pooled_model(complete.filter(F.col("split") == "train"), scale_by=scale_by)
-    run_id = runs.new_run_id()
-    path = lake.path("ml", f"models/{run_id}")
-    fitted.write().overwrite().save(path)
     scored = model.score(fitted, complete.filter(F.col("split") == "test"), scale_by=scale_by)
-    per_group = model.holdout_mape(scored, by)
-    overall = model.holdout_mape(scored)
+    kept = fresh_dir(lake.spark, "holdout-errors")
+    model.holdout_errors(scored, "naics_code").write.parquet(kept)
+    errors = lake.spark.read.parquet(kept)
+
+    overall, per_code = errors.filter("overall"), errors.filter("not overall").drop("overall")
     metric_rows = overall.select(F.lit("mape").alias("metric"), F.col("mape").alias("value")).unionByName(
         overall.select(F.lit("holdout_rows").alias("metric"), F.col("rows").cast("double").alias("value"))
-    ).unionByName(per_group.select(F.concat(F.lit("mape_"), F.col(by)).alias("metric"), F.col("mape").alias("value")))
+    ).unionByName(per_code.select(F.concat(F.lit("mape_"), "naics_code").alias("metric"), F.col("mape").alias("value")))
+    run_id = runs.new_run_id()
+    version = registry.register(fitted, run_id, cutoff, overall.first()["mape"], scale_by)
     params = {**MODEL_PARAMS, "n_features": len(FEATURES), **({"scale_by": scale_by} if scale_by else {})}
     lake.append(runs.run_rows(metric_rows, run_name, F.lit(cutoff).cast("date"), run_id, params,
-                              {"model_path": path}), "ml", "runs")
-    return fitted, run_id, path, cutoff, per_group, overall
-
-
-def _promote(spark: SparkSession, lake: Lakehouse, run_id: str, path: str, mape_df: DataFrame) -> int:
-    """Append the next version of the model for ``run_id``; the newest promotion is the champion."""
-    versions = lake.read("ml", "model_versions") if lake.exists("ml", "model_versions") else None
-    best = mape_df.select(F.lit(run_id).alias("run_id"), F.col("mape"))
-    row = runs.next_version(versions, spark, best, F.lit(path))
-    staged = lake.append_batch(row, "ml", "model_versions", fresh_dir(spark, "staging-versions"))
-    return int(staged.first()["version"])
+                              {"model_path": version.path}), "ml", "runs")
+    standing = registry.champion() if contest else None
+    if standing is None:
+        registry.promote(version.version, "newly trained")
+    else:
+        theirs = model.holdout_mape(model.score(standing.load(), complete.filter(F.col("split") == "test"), scale_by=standing.scale_by))
+        registry.challenge(version.version, {version.version: version.mape, standing.version: theirs.first()["mape"]})
+    return version, per_code
+
+
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold feature table, built once per session from the data folder."""
+    lake = lakehouse(spark, data_dir)
+    key = f"{spark.sparkContext.applicationId} {lake.root}"
+    if key not in _BUILT:
+        silver_to_feature_table(spark, data_dir)
+        _BUILT.add(key)
+    return lake.read("gold", "features")
 
 
-def train_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_pooled_model(spark: SparkSession, data_dir: str, contest: bool = False) -> DataFrame:
     """Fit the pooled model before a twelve-month holdout; holdout MAPE per category.
 
-    Saves the model, records the run with parameters and overall and
-    per-category MAPE, promotes it to the next version and replaces the
-    model accuracy table.
+    Stores the model as the next version, records the run with parameters and overall and
+    per-category MAPE, and makes it the champion; in a ``contest`` only if it beats the standing one. The
+    model accuracy table is replaced when the champion changes.
     """
     lake = lakehouse(spark, data_dir)
-    gold = silver_to_feature_table(spark, data_dir)
-    fitted, run_id, path, cutoff, per_cat, overall = _fit_and_record(spark, lake, gold, POOLED_RUN_NAME)
-    version = _promote(spark, lake, run_id, path, overall)
-    _CHAMPIONS[(lake.root, "gold")] = Champion(run_id, version, path, cutoff)
+    registry = ModelRegistry(lake)
+    version, per_cat = _fit_and_record(lake, registry, silver_to_feature_table(spark, data_dir), POOLED_RUN_NAME, contest=contest)
     accuracy = per_cat.select(
         "naics_code", category_name(F.col("naics_code")).alias("category_name"), "mape",
-        F.lit(str(version)).alias("model_version"), F.lit(run_id).alias("run_id"),
+        F.lit(str(version.version)).alias("model_version"), F.lit(version.run_id).alias("run_id"),
     )
-    return lake.write_snapshot(accuracy, "gold", "model_accuracy")
+    return lake.write_snapshot(accuracy, "gold", "model_accuracy") if registry.champion() == version else accuracy
 
 
-def champion(spark: SparkSession, data_dir: str) -> Champion:
+def champion(spark: SparkSession, data_dir: str) -> ModelVersion:
     """The current champion of a data folder, trained first when there is none."""
-    lake = lakehouse(spark, data_dir)
-    key = (lake.root, "gold")
-    if key not in _CHAMPIONS:
+    registry = ModelRegistry(lakehouse(spark, data_dir))
+    standing = registry.champion()
+    if standing is None:
         train_pooled_model(spark, data_dir)
-    return _CHAMPIONS[key]
+        standing = registry.champion()
+    return standing
 
 
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,20 +137,17 @@ def train_pooled_model_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     towns.
     """
     lake = lakehouse(spark, data_dir)
-    table = feature_table_panel(spark, data_dir)
-    fitted, run_id, path, cutoff, per_code, _ = _fit_and_record(spark, lake, table, PANEL_RUN_NAME,
-                                                                 scale_by=PANEL_SCALE)
-    _CHAMPIONS[(lake.root, "panel")] = Champion(run_id, 0, path, cutoff, PANEL_SCALE)
-    return per_code.select("naics_code", "rows", "mape")
+    registry = ModelRegistry(lake, PANEL_MODEL)
+    _, per_code = _fit_and_record(lake, registry, feature_table_panel(spark, data_dir), PANEL_RUN_NAME, scale_by=PANEL_SCALE)
+    return per_code
 
 
 def score_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel model's prediction for every complete feature row of the full panel."""
-    lake = lakehouse(spark, data_dir)
-    key = (lake.root, "panel")
-    if key not in _CHAMPIONS:
+    registry = ModelRegistry(lakehouse(spark, data_dir), PANEL_MODEL)
+    if registry.champion() is None:
         train_pooled_model_panel(spark, data_dir)
-    champ = _CHAMPIONS[key]
+    champ = registry.champion()
     return model.score(champ.load(), feature_table_panel(spark, data_dir), scale_by=champ.scale_by).select(
         *KEYS, "prediction")
 
@@ -158,7 +155,7 @@ def score_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def _shap_rows(spark: SparkSession, data_dir: str, keep=("naics_code", "geo", "ref_date")) -> DataFrame:
     champ = champion(spark, data_dir)
     leaves = explain.leaves_from_pipeline(spark, champ.load(), champ.path)
-    gold = features.complete_rows(lakehouse(spark, data_dir).read("gold", "features"), FEATURES)
+    gold = features.complete_rows(feature_table(spark, data_dir), FEATURES)
     return explain.shap_values(gold, leaves, FEATURES, list(keep))
 
 
@@ -173,13 +170,13 @@ def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean absolute attribution per category and feature, ranked; written as CSV and as a table."""
+    """Mean absolute attribution per category and feature of the champion, ranked; written as CSV and as a table."""
     lake = lakehouse(spark, data_dir)
     shap = _shap_rows(spark, data_dir, keep=("naics_code", "naics_description", "geo", "ref_date"))
     imp = explain.category_importance(shap, FEATURES)
-    out = lake.write_snapshot(imp, "gold", "shap_importance")
-    write_csv(out, fresh_dir(spark, "export-shap-importance"))
     champ = champion(spark, data_dir)
+    out = lake.write_snapshot(imp.withColumn("champion_run", F.lit(champ.run_id)), "gold", "shap_importance").drop("champion_run")
+    write_csv(out, fresh_dir(spark, "export-shap-importance"))
     metrics = explain.global_importance(shap, FEATURES).select(
         F.concat(F.lit("mean_abs_shap_"), F.col("feature")).alias("metric"), F.col("mean_abs_shap").alias("value")
     )
@@ -188,11 +185,15 @@ def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored importance table, made anew when it explains another model than the champion."""
     lake = lakehouse(spark, data_dir)
-    if not lake.exists("gold", "shap_importance"):
-        shap_importance(spark, data_dir)
-    return lake.read("gold", "shap_importance")
+    champ = champion(spark, data_dir)
+    if lake.exists("gold", "shap_importance"):
+        stored = lake.read("gold", "shap_importance")
+        if "champion_run" in stored.columns and not stored.filter(F.col("champion_run") == champ.run_id).isEmpty():
+            return stored.drop("champion_run")
+    return shap_importance(spark, data_dir)
 
 
 def drivers_table(importance: DataFrame, k: int = 5) -> DataFrame:
@@ -213,12 +214,12 @@ def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five drivers per category; also registers the ``explain_prediction`` SQL table function."""
     from panelcast.plans.sql_functions import register_explain_prediction
 
-    imp = _importance(spark, data_dir)
-    register_explain_prediction(spark, lakehouse(spark, data_dir).path("gold", "shap_importance"))
+    imp = importance(spark, data_dir)
+    register_explain_prediction(spark, lakehouse(spark, data_dir).location("gold", "shap_importance"))
     return drivers_table(imp)
 
 
-def backtest_rows(scored: DataFrame, champ: Champion) -> DataFrame:
+def backtest_rows(scored: DataFrame, champ: ModelVersion) -> DataFrame:
     """Track-record rows of scored feature rows: errors, names, version, run date and in-sample flag."""
     return scored.select(
         "ref_date", "naics_code", category_name(F.col("naics_code")).alias("category_name"), "geo",
@@ -235,7 +236,7 @@ def backtest_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score January 2025 to February 2026 with the fixed champion and merge into the track record."""
     lake = lakehouse(spark, data_dir)
     champ = champion(spark, data_dir)
-    gold = features.filter_period(lake.read("gold", "features"), BACKTEST_START, BACKTEST_END)
+    gold = features.filter_period(feature_table(spark, data_dir), BACKTEST_START, BACKTEST_END)
     scored = model.score(champ.load(), gold)
     rows = backtest_rows(scored, champ)
     staged = lake.append_batch(rows, "monitoring", "backtest_batches", fresh_dir(spark, "staging-backtest"))

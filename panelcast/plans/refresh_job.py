@@ -1,6 +1,8 @@
 """The scheduled monthly run: ingest, transform, drift decision, conditional retrain,
 backtest, evaluation and override check, each step logged.
 
+The first run trains a model. Later runs train one only when errors have
+drifted, and promote it only if it beats the champion on the same rows.
 Steps run in order; a failed step is logged and stops the run with its
 error. Step outcomes are kept on the driver (one small record per step) and
 appended to the decision log in one write when the run ends, whether it
@@ -20,6 +22,7 @@ from panelcast.operators import metrics
 from panelcast.plans import layer_jobs, message_jobs, model_jobs, signal_jobs, track_jobs
 from panelcast.plans.layer_jobs import lakehouse
 from panelcast.session import fresh_dir
+from panelcast.sources.registry import ModelRegistry
 
 log = logging.getLogger(__name__)
 
@@ -58,9 +61,12 @@ def monthly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
         run("silver_to_gold", layer_jobs.silver_to_feature_table)
         drift = run("drift_check", _drift, lambda df: str(df.first().asDict()) if df.first() else "no record")
         decision = drift.first()
-        if decision is not None and decision["retrain"]:
+        if ModelRegistry(lakehouse(spark, data_dir)).champion() is None:
             run("train", model_jobs.train_pooled_model)
-            run("explain", model_jobs.shap_importance)
+            run("explain", model_jobs.importance)
+        elif decision is not None and decision["retrain"]:
+            run("train", lambda *where: model_jobs.train_pooled_model(*where, contest=True))
+            run("explain", model_jobs.importance)
         else:
             steps.append(("train", "skipped", "error within threshold", 0.0))
         run("backtest", model_jobs.backtest_track_record)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.constants import FUEL_CITY_PROVINCES, PRICE_GROUP_CODES, SIGNAL_NAMES, TARGET_CATEGORIES, TREND_KEYWORD_CODES
+from panelcast.functions import parse_timestamp
 from panelcast.operators import profile, signals
 from panelcast.plans import _sql
 from panelcast.plans.layer_jobs import _GOLD_CTE, _MAJORS, lakehouse, silver_to_feature_table
@@ -99,6 +100,29 @@ _TRENDS_CTE = f"""trends AS (
 COLLECT_SEARCH_TRENDS_SQL = f"WITH {_TRENDS_CTE} SELECT * FROM trends"
 
 
+#: Per landed file that lacks them: the value column, signal name and source. Other files carry their own.
+LANDED_SIGNALS = {"cpi.csv": ("cpi_value", "cpi", "statcan_18100004")}
+
+
+def conform_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed signal row, of any feed, in the seven-column long layout."""
+    landed = read_table(spark, data_dir, "signal_landing")
+    own = ~F.coalesce(F.col("file_name").isin(*LANDED_SIGNALS), F.lit(False))
+    pulled = parse_timestamp(F.col("pulled_at"))
+    out = signals.conform_signal(landed.filter(own), "signal_value", F.col("signal_name"), F.col("source"), pulled)
+    for file, (value, name, source) in LANDED_SIGNALS.items():
+        out = out.unionByName(signals.conform_signal(landed.filter(F.col("file_name") == file), value, name, source, pulled))
+    return out
+
+
+CONFORM_SIGNAL_SQL = f"""
+SELECT {_sql.parse_period('ref_date', trim=False)} AS ref_date, geo, naics_code,
+  CASE WHEN file_name = 'cpi.csv' THEN 'cpi' ELSE signal_name END AS signal_name,
+  CASE WHEN file_name = 'cpi.csv' THEN {_sql.parse_number('cpi_value')} ELSE {_sql.parse_number('signal_value')} END AS signal_value,
+  CASE WHEN file_name = 'cpi.csv' THEN 'statcan_18100004' ELSE source END AS source,
+  try_strptime(pulled_at, '%Y-%m-%d %H:%M:%S') AS pulled_at FROM signal_landing"""
+
+
 def load_signals_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the bronze signal table from the three conformed feeds; a rerun leaves the same rows."""
     lake = lakehouse(spark, data_dir)

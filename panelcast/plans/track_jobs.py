@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from panelcast.constants import CATEGORY_NAMES, DEFAULT_MAPE, POOLED_RUN_NAME, TARGET_CATEGORIES
 from panelcast.functions import billions_text, confidence_tier, error_band, error_pct_text, review_flag, to_billions
-from panelcast.operators import metrics, panel, runs, track
+from panelcast.operators import metrics, panel, quality, runs, track
+from panelcast.operators.metrics import ape
 from panelcast.plans import _sql
-from panelcast.plans.layer_jobs import lakehouse
+from panelcast.plans.layer_jobs import _BRONZE_CTE, lakehouse, load_retail_bronze
 from panelcast.session import fresh_dir, read_table
 
 log = logging.getLogger(__name__)
@@ -301,3 +302,93 @@ def pending_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PENDING_OVERRIDES_SQL = """
 SELECT count(*) FILTER (WHERE actual_value IS NULL) AS pending, count(*) AS total FROM forecast_overrides"""
+
+
+def error_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many actual values fell inside the published error band, per category and overall.
+
+    Each row is judged by its own category's error; a band that holds fewer than
+    expected is too narrow to publish.
+    """
+    acc = category_accuracy(read_table(spark, data_dir, "model_runs"))
+    rows = track_record(spark, data_dir).filter(F.col("actual_value").isNotNull()).join(F.broadcast(acc), "naics_code", "left")
+    rows = rows.withColumn("mape", F.coalesce("mape", F.lit(DEFAULT_MAPE)))
+    inside = F.col("actual_value").between(*error_band(F.col("predicted_value"), F.col("mape")))
+    each = rows.groupBy("naics_code").agg(F.max("mape").alias("mape"), F.count(F.lit(1)).alias("rows"), F.count_if(inside).alias("inside"))
+    total = each.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows", "inside")])
+    tier = F.when(F.col("mape").isNotNull(), confidence_tier(F.col("mape")))
+    return each.unionByName(total, allowMissingColumns=True).select(
+        "naics_code", "mape", tier.alias("tier"), "rows", "inside", F.try_divide("inside", "rows").alias("coverage"))
+
+
+ERROR_BAND_COVERAGE_SQL = f"""WITH {_TRACK_CTE},
+newest_run AS (SELECT run_id FROM model_runs WHERE run_name = '{POOLED_RUN_NAME}' ORDER BY started_at DESC, run_id DESC LIMIT 1),
+acc AS (SELECT substr(metric, 6) AS naics_code, min(value) AS mape FROM model_runs
+        WHERE run_id IN (SELECT run_id FROM newest_run) AND starts_with(metric, 'mape_') GROUP BY 1),
+judged AS (SELECT t.*, coalesce(a.mape, {DEFAULT_MAPE}) AS mape FROM track t LEFT JOIN acc a USING (naics_code) WHERE actual_value IS NOT NULL),
+counted AS (
+  SELECT naics_code, CASE WHEN grouping(naics_code) = 0 THEN max(mape) END AS mape, count(*) AS rows,
+    count(*) FILTER (WHERE actual_value BETWEEN predicted_value * (1 - mape) AND predicted_value * (1 + mape)) AS inside
+  FROM judged GROUP BY GROUPING SETS ((naics_code), ())
+)
+SELECT naics_code, mape, CASE WHEN mape < 0.04 THEN 'high' WHEN mape < 0.06 THEN 'moderate' WHEN mape IS NOT NULL THEN 'low' END AS tier,
+  rows, inside, CASE WHEN rows > 0 THEN inside / rows END AS coverage FROM counted"""
+
+
+def score_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planners' overrides against actual sales and against the model's prediction.
+
+    Actual values found in the track record are stored with the overrides;
+    overrides without one stay pending.
+    """
+    track_rows = track_record(spark, data_dir).select(*track.TRACK_KEY, "predicted_value", F.col("actual_value").alias("_actual"))
+    joined = read_table(spark, data_dir, "forecast_overrides").join(track_rows, list(track.TRACK_KEY), "left")
+    scored = joined.withColumn("actual_value", F.coalesce("actual_value", "_actual")).drop("_actual")
+    stored = lakehouse(spark, data_dir).write_snapshot(scored, "gold", "forecast_overrides")
+    actual = F.col("actual_value")
+    own, model = (F.abs(actual - F.col(c)) for c in ("override_value", "predicted_value"))
+    verdict = (F.when(actual.isNull(), "pending").when(own.isNull() | model.isNull(), "unscored")
+               .when(own < model, "better").when(own > model, "worse").otherwise("equal"))
+    return stored.select(
+        "override_id", "ref_date", "naics_code", "geo", "override_value", "predicted_value", "actual_value",
+        (F.try_divide(own, F.abs(actual)) * 100).alias("override_error_pct"),
+        (F.try_divide(model, F.abs(actual)) * 100).alias("model_error_pct"), verdict.alias("verdict"))
+
+
+SCORE_OVERRIDES_SQL = f"""WITH {_TRACK_CTE},
+known AS (SELECT o.override_id, o.ref_date, o.naics_code, o.geo, o.override_value, t.predicted_value,
+            coalesce(o.actual_value, t.actual_value) AS actual_value
+          FROM forecast_overrides o LEFT JOIN track t ON o.ref_date = t.ref_date AND o.naics_code = t.naics_code AND o.geo = t.geo),
+errors AS (SELECT *, abs(actual_value - override_value) AS own, abs(actual_value - predicted_value) AS model FROM known)
+SELECT override_id, ref_date, naics_code, geo, override_value, predicted_value, actual_value,
+  CASE WHEN actual_value <> 0 THEN own / abs(actual_value) * 100 END AS override_error_pct,
+  CASE WHEN actual_value <> 0 THEN model / abs(actual_value) * 100 END AS model_error_pct,
+  CASE WHEN actual_value IS NULL THEN 'pending' WHEN own IS NULL OR model IS NULL THEN 'unscored'
+    WHEN own < model THEN 'better' WHEN own > model THEN 'worse' ELSE 'equal' END AS verdict FROM errors"""
+
+
+def restate_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The track record with actual values and errors after restated sales; no prediction changes.
+
+    The restated record is stored, so a later run starts from it.
+    """
+    lake = lakehouse(spark, data_dir)
+    sales = load_retail_bronze(spark, data_dir).filter(F.col("value").isNotNull() & quality.allowed_status(F.col("status")))
+    record = track_record(spark, data_dir).join(sales.select(*track.TRACK_KEY, F.col("value").alias("_sales")), list(track.TRACK_KEY), "left")
+    newest = F.coalesce("_sales", "actual_value")
+    out = record.select(
+        *track.TRACK_KEY, "predicted_value", F.col("actual_value").alias("recorded_value"), newest.alias("actual_value"),
+        (ape(F.col("actual_value"), F.col("predicted_value")) * 100).alias("recorded_error_pct"),
+        (ape(newest, F.col("predicted_value")) * 100).alias("error_pct"), (~newest.eqNullSafe(F.col("actual_value"))).alias("restated"))
+    return lake.write_snapshot(out, "gold", "restated_predictions")
+
+
+RESTATE_TRACK_RECORD_SQL = f"""WITH {_TRACK_CTE}, {_BRONZE_CTE},
+joined AS (
+  SELECT t.ref_date, t.naics_code, t.geo, t.predicted_value, t.actual_value AS recorded_value, coalesce(b.value, t.actual_value) AS actual_value
+  FROM track t LEFT JOIN bronze b ON b.ref_date = t.ref_date AND b.naics_code = t.naics_code AND b.geo = t.geo
+    AND b.value IS NOT NULL AND (b.status IS NULL OR b.status IN ('A', 'B', 'C', 'D', 'E'))
+)
+SELECT *, CASE WHEN recorded_value <> 0 THEN abs(recorded_value - predicted_value) / abs(recorded_value) * 100 END AS recorded_error_pct,
+  CASE WHEN actual_value <> 0 THEN abs(actual_value - predicted_value) / abs(actual_value) * 100 END AS error_pct,
+  actual_value IS DISTINCT FROM recorded_value AS restated FROM joined"""

@@ -45,13 +45,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def lake_root(spark: SparkSession, data_dir: str) -> str:
-    """The root of the layered tables built from one data folder in this application.
+    """The root of the layered tables built from one data folder.
 
-    Stable within an application, so jobs that build on each other's tables
-    (the champion model, the feature table) find them.
+    It depends on the shared folder and the data folder only, so a later
+    session finds the tables, models and track record of the sessions before.
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/lake-{tag}-{spark.sparkContext.applicationId}"
+    return f"{shared_dir(spark)}/lake-{tag}"
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:

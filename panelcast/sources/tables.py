@@ -3,13 +3,17 @@
 A :class:`Lakehouse` maps ``(layer, name)`` to a folder under one root,
 mirroring the bronze, silver, gold, governance, ml and monitoring layers.
 Tables are plain Parquet with explicit schemas; each write is one Spark job.
+
+A snapshot is written to a folder of its own and becomes current only when it
+is complete, by one row in the table's list of snapshots. A write that fails
+changes nothing, and rows read from an older snapshot stay readable.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from panelcast.session import table_exists
 
+SNAPSHOT_FIELDS = "version int, folder string, written_at timestamp"
 LAYERS = ("bronze", "silver", "gold", "governance", "ml", "monitoring")
 
 
@@ -34,30 +39,53 @@ class Lakehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _snapshots(self, layer: str, name: str) -> DataFrame | None:
+        listed = f"{self.path(layer, name)}.snapshots"
+        return self.spark.read.schema(SNAPSHOT_FIELDS).parquet(listed) if table_exists(self.spark, listed) else None
+
+    def snapshot_versions(self, layer: str, name: str) -> list[int]:
+        """The numbers of all complete snapshots of a table, oldest first."""
+        listed = self._snapshots(layer, name)
+        return sorted(r["version"] for r in listed.select("version").distinct().collect()) if listed is not None else []
+
+    def location(self, layer: str, name: str, version: int | None = None) -> str:
+        """The folder that holds a table's rows: its newest snapshot or the given one."""
+        listed = self._snapshots(layer, name)
+        if listed is None:
+            return self.path(layer, name)
+        if version is not None:
+            listed = listed.filter(F.col("version") == version)
+        newest = listed.agg(F.max(F.struct("version", "written_at", "folder")).alias("s")).select("s.folder").first()["folder"]
+        if newest is None:
+            raise ValueError(f"{layer}.{name} has no snapshot {version}")
+        return f"{self.path(layer, name)}/{newest}"
+
     def exists(self, layer: str, name: str) -> bool:
-        return table_exists(self.spark, self.path(layer, name))
+        return self._snapshots(layer, name) is not None or table_exists(self.spark, self.path(layer, name))
 
-    def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, layer: str, name: str, schema: StructType | None = None, version: int | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(layer, name))
+        return reader.parquet(self.location(layer, name, version))
 
     def write_snapshot(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace both the rows and the schema of a table, then scan it back.
 
-        A snapshot must not read its own target: overwriting a folder that
-        the plan is still reading would lose rows, so that is refused.
+        The rows may come from the table itself. Older snapshots keep their
+        folders; remove those that no reader needs any more as for any data.
         """
-        target = self.path(layer, name)
-        inside = urlparse(target).path.rstrip("/") + "/"
-        if any(urlparse(f).path.startswith(inside) for f in df.inputFiles()):
-            raise ValueError(f"snapshot target {layer}.{name} is also an input; write a new table instead")
-        writer = df.write.mode("overwrite")
+        folder = f"snapshot-{uuid.uuid4().hex}"
+        target = f"{self.path(layer, name)}/{folder}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        return self.read(layer, name)
+        version = max(self.snapshot_versions(layer, name), default=0) + 1
+        row = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(folder).alias("folder"),
+                                         F.current_timestamp().alias("written_at"))
+        row.write.mode("append").parquet(f"{self.path(layer, name)}.snapshots")
+        return self.spark.read.parquet(target)
 
     def reload(self, layer: str, name: str, *frames: DataFrame) -> DataFrame:
         """Empty the table and fill it with each source, in one overwrite.
@@ -122,21 +150,20 @@ class Lakehouse:
         return self.read(layer, name)
 
 
-def init_layers(spark: SparkSession, root: str, tables: dict[str, dict[str, StructType]],
-                layers: Sequence[str] = LAYERS) -> DataFrame:
-    """Create each layer and its empty typed tables if absent, then list them in order.
+def init_layers(lake: Lakehouse, tables: Mapping[str, Mapping[str, str]], layers: Sequence[str] = LAYERS) -> DataFrame:
+    """Create the absent tables of each layer, empty and typed, then list all tables of ``tables``.
 
-    Layers become databases in the session catalog located under ``root``;
-    tables are Parquet tables at their lakehouse path. Existing tables are
-    left untouched.
+    ``tables`` maps a layer to its table names and their columns as DDL text.
+    Existing tables and their rows stay as they are. A layer without tables
+    is listed by one row of nulls.
     """
-    base = root.rstrip("/")
+    spark, listed = lake.spark, []
     for layer in layers:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{base}/{layer}'")
-    for layer, named in tables.items():
-        for name, schema in named.items():
-            if not spark.catalog.tableExists(f"{layer}.{name}"):
-                spark.catalog.createTable(f"{layer}.{name}", path=f"{base}/{layer}/{name}", source="parquet",
-                                          schema=schema)
-    rows = [(layer, t.name) for layer in layers for t in spark.catalog.listTables(layer)]
-    return spark.createDataFrame(rows, "layer string, table string").orderBy("layer", "table")
+        for name, fields in tables.get(layer, {}).items():
+            if not lake.exists(layer, name):
+                lake.write_snapshot(spark.createDataFrame([], fields), layer, name)
+            table = lake.read(layer, name)
+            listed.append((layer, name, [f"{column} {kind}" for column, kind in table.dtypes], table.count()))
+        if not tables.get(layer):
+            listed.append((layer, None, None, None))
+    return spark.createDataFrame(listed, "layer string, table_name string, fields array<string>, rows bigint")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import metrics, track
 from panelcast.session import fresh_dir
-from panelcast.sources.tables import Lakehouse, MergeRejected
+from panelcast.sources.tables import Lakehouse, MergeRejected, init_layers
 
 D = dt.date
 
@@ -50,11 +50,23 @@ def test_upsert_rejects_repeated_or_null_keys_and_writes_nothing(spark):
     assert not lake.exists("gold", "t")
 
 
-def test_snapshot_refuses_to_overwrite_its_own_input(spark):
+def test_rows_read_before_a_rewrite_stay_readable(spark):
     lake = _lake(spark)
     t = lake.write_snapshot(_rows(spark, [("a", 1.0)]), "silver", "t")
-    with pytest.raises(ValueError):
-        lake.write_snapshot(t.withColumn("v", F.col("v") + 1), "silver", "t")
+    new = lake.write_snapshot(t.withColumn("v", F.col("v") + 1), "silver", "t")
+    assert [r.v for r in t.collect()] == [1.0] and [r.v for r in new.collect()] == [2.0]
+    assert [r.v for r in lake.read("silver", "t").collect()] == [2.0]
+    assert [r.v for r in lake.read("silver", "t", version=1).collect()] == [1.0]
+    assert lake.snapshot_versions("silver", "t") == [1, 2]
+
+
+def test_a_failed_snapshot_changes_nothing(spark):
+    lake = _lake(spark)
+    lake.write_snapshot(_rows(spark, [("a", 1.0)]), "silver", "t")
+    with pytest.raises(Exception, match="half way"):
+        lake.write_snapshot(_rows(spark, [("b", 2.0)]).withColumn("v", F.raise_error(F.lit("half way")).cast("double")), "silver", "t")
+    assert [r.k for r in lake.read("silver", "t").collect()] == ["a"]
+    assert lake.snapshot_versions("silver", "t") == [1]
 
 
 def test_reload_twice_holds_the_union_once(spark):
@@ -100,14 +112,13 @@ def test_drift_uses_four_months_from_latest_minus_three(spark):
     assert empty.retrain is False
 
 
-def test_init_layers_creates_tables_once_and_lists_them(spark):
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    from panelcast.sources.tables import init_layers
+def test_init_layers_creates_only_what_is_absent(spark):
+    lake = _lake(spark)
+    lake.write_snapshot(_rows(spark, [("a", 1.0)]), "bronze", "sales")
+    tables = {"bronze": {"sales": "k string", "signals": "day date, amount double"}}
+    for _ in range(2):
+        listed = {(r.layer, r.table_name): (r.fields, r.rows) for r in init_layers(lake, tables, ["bronze", "ml"]).collect()}
+        assert listed == {("bronze", "sales"): (["ref_date date", "k string", "v double"], 1),
+                          ("bronze", "signals"): (["day date", "amount double"], 0), ("ml", None): (None, None)}
+    assert lake.snapshot_versions("bronze", "sales") == [1]
 
-    root = fresh_dir(spark, "layers")
-    schema = StructType([StructField("k", StringType())])
-    listed = init_layers(spark, root, {"bronze": {"retail": schema}, "gold": {"features": schema}}, ["bronze", "gold"])
-    again = init_layers(spark, root, {"bronze": {"retail": schema}}, ["bronze", "gold"])
-    assert [tuple(r) for r in listed.collect()] == [("bronze", "retail"), ("gold", "features")]
-    assert again.count() == 2
