@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 from panelcast.llm.textarrays import Texts, sliced
 from panelcast.session import fresh_dir
 
+#: Parquet writers hold a row group in memory; whole texts are kept in small ones.
+ROW_GROUP_BYTES = 16 << 20
+
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table once to the shared folder and read it back, so later steps never recompute it.
@@ -26,7 +29,7 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     runs as for any checkpoint.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -60,15 +63,16 @@ def map_texts(
 
 
 def filter_texts(docs: DataFrame, text: str, keep: Callable[[Texts], np.ndarray]) -> DataFrame:
-    """Whole rows of ``docs``, every column unchanged, for which ``keep`` is true of their text."""
+    """Whole rows of ``docs``, every column unchanged, for which ``keep`` is true of their text.
 
-    def run(batches):
-        for batch in batches:
-            column = batch.column(batch.schema.get_field_index(text))
-            for part, texts in sliced(column):
-                yield batch.slice(part.start, part.stop - part.start).filter(pa.array(keep(texts)))
+    Only the texts go to Python, and only the answers come back.
+    """
+
+    @F.arrow_udf("boolean")
+    def kept(column: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0, bool), *[keep(texts) for _, texts in sliced(column)]]))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(kept(F.col(f"`{text}`").cast("string")))
 
 
 def joined_by_group(rows: DataFrame, groups: DataFrame, on: str, size: str) -> DataFrame:
