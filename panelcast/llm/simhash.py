@@ -17,6 +17,7 @@ the fingerprint zero, which is linked like any other. Keys must be unique and no
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -33,13 +34,8 @@ HASH_SEED = 42
 #: Fingerprints are linked if they differ in at most this many bits.
 DISTANCE = 3
 
-#: The lowest bits are left out of a variant, after a rotation by each of these places: together they cover all 64.
-_LEFT_OUT = 22
-_TURNS = (0, 22, 42)
-_LOW = np.uint64((1 << _LEFT_OUT) - 1)
-_CHANGES = np.array([0] + [1 << bit for bit in range(_LEFT_OUT, 64)], np.uint64)
-_ONE_BIT = np.array([1 << bit for bit in range(_LEFT_OUT)], np.uint64)
-_THREE_BITS = np.array([sum(1 << bit for bit in bits) for bits in combinations(range(_LEFT_OUT), 3)], np.uint64)
+#: The parts left out, as first bit and width. No bit may lie in two of them, or a link of one bit in each could be missed.
+_PARTS = ((0, 22), (22, 21), (43, 21))
 #: Hashes, links and lookups handled at once.
 _BLOCK = 1 << 16
 
@@ -78,15 +74,24 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
 
 
 def _variants(batches):
-    """Each fingerprint with its variants; the lowest bits of a variant name the part left out."""
+    """Each fingerprint with its variants. The part left out is turned to the lowest bits, where its number stands instead."""
     for batch in batches:
         prints = batch.column(0).to_numpy().view(np.uint64)
-        found = [(_turned(prints, turn) & ~_LOW)[:, None] ^ _CHANGES | np.uint64(part) for part, turn in enumerate(_TURNS)]
+        found = []
+        for part, (turn, width) in enumerate(_PARTS):
+            changes = np.append(np.uint64(0), _flips(range(width, 64), 1))
+            found.append((_turned(prints, turn) >> np.uint64(width) << np.uint64(width))[:, None] ^ changes | np.uint64(part))
         variants = np.concatenate(found, axis=1)
         owners = np.repeat(prints, variants.shape[1])
         yield pa.RecordBatch.from_arrays([pa.array(variants.ravel().view(np.int64)), pa.array(owners.view(np.int64))], ["variant", "print"])
 
 
+@cache
+def _flips(bits: range, number: int) -> np.ndarray:
+    """All values with ``number`` of the given bits set."""
+    return np.array([sum(1 << bit for bit in chosen) for chosen in combinations(bits, number)], np.uint64)
+
+
 def _in_company(groups: np.ndarray) -> np.ndarray:
     """Mark the values that equal the one before or after them."""
     company = np.zeros(len(groups), bool)
@@ -114,21 +119,22 @@ def _meetings(variants: np.ndarray, prints: np.ndarray) -> np.ndarray:
     links = [np.zeros((0, 2), np.uint64)]
     shared = _in_company(variants)
     variants, prints = variants[shared], prints[shared]
-    for part, turn in enumerate(_TURNS):
-        own = variants & _LOW == part
+    for part, (turn, width) in enumerate(_PARTS):
+        low = np.uint64((1 << width) - 1)
+        own = variants & low == part
         if not own.any():
             continue
         whole, owners = _turned(prints[own], turn), prints[own]
-        changed = variants[own] & ~_LOW | whole & _LOW
+        changed = variants[own] & ~low | whole & low
         points, first, member = np.unique(changed, return_index=True, return_inverse=True)
         links.append(np.stack([owners, owners[first][member]], axis=1))
-        a, b = _looked_up(points, _ONE_BIT)
+        a, b = _looked_up(points, _flips(range(width), 1))
         links.append(np.stack([owners[first][a], owners[first][b]], axis=1))
         # Three bits that all lie in the part left out: both fingerprints are their own variant.
         plain = np.unique(whole[whole == changed])
-        plain = plain[_in_company(plain & ~_LOW)]
+        plain = plain[_in_company(plain & ~low)]
         if len(plain):
-            a, b = _looked_up(plain, _THREE_BITS)
+            a, b = _looked_up(plain, _flips(range(width), 3))
             links.append(np.stack([_turned(plain[a], (64 - turn) % 64), _turned(plain[b], (64 - turn) % 64)], axis=1))
     found = np.concatenate(links)
     distance = np.bitwise_count(found[:, 0] ^ found[:, 1])
