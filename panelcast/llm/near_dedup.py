@@ -101,10 +101,7 @@ def _full_sets(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets share at least ``percent`` of their union."""
-    left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("a_set"))
-    right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("b_set"))
-    shorter, longer = F.least(F.length("a_set"), F.length("b_set")), F.greatest(F.length("a_set"), F.length("b_set"))
-    both = pairs.join(left, "a").join(right, "b").where(shorter * 100 >= longer * percent)
+    both = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
 
     def compare(batches):
         for batch in batches:
@@ -144,12 +141,13 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
 
     ``weight`` adds up the sizes of a document's buckets. It is largest for the
     text that the others of a group were made from, which resembles most of them.
+    ``length`` is the size of its set.
     """
     alike = members.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc")).alias("x"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y"))
     alike = alike.where("n > 1").groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket"), F.count(F.lit(1)).alias("times"))
     rows = members.join(alike.select("bucket", (F.col("n") * F.col("times")).alias("size")), "bucket")
-    return rows.join(rows.groupBy("doc").agg(F.sum("size").alias("weight")), "doc").select("bucket", "doc", "weight")
+    return rows.join(rows.groupBy("doc").agg(F.sum("size").alias("weight")), "doc").select("bucket", "doc", "weight", "length")
 
 
 def _still_split(rest: DataFrame, roots: DataFrame) -> DataFrame:
@@ -167,19 +165,21 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     classes = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min(key).alias("doc"))
     classes = written(classes, "set-classes")
     single = sketched.join(classes.select(F.col("doc").alias(key)), key, "left_semi")
-    members = single.select(F.col(key).alias("doc"), F.explode("bands").alias("bucket"))
+    members = single.select(F.col(key).alias("doc"), F.col("n_shingles").alias("length"), F.explode("bands").alias("bucket"))
     buckets = written(_shared_buckets(members), "buckets")
 
-    candidates = buckets.select(F.col("doc").alias(key)).distinct()
+    # Written first, so that Spark knows its size and shuffles the texts only if there are too many candidates to broadcast.
+    candidates = written(buckets.select(F.col("doc").alias(key)).distinct(), "candidates")
     sets = written(_full_sets(docs.select(key, text).join(candidates, key, "left_semi"), key, text, size), "shingle-sets")
     buckets = buckets.withColumns({"root": F.col("doc"), "main": F.col("doc"), "main_size": F.lit(1)})
+    alike = F.least("length", "hub_length") * 100 >= F.greatest("length", "hub_length") * percent
     roots, hubs_each, measures, possible = None, 1, (), F.lit(True)
     while True:
         able = buckets.where((F.col("root") == F.col("main")) | (F.col("main_size") <= hubs_each))
         hubs = able.groupBy("bucket", F.pmod(F.xxhash64("doc"), F.lit(hubs_each)).alias("_part")).agg(
-            F.max_by(F.struct("doc", "root", *measures), F.struct("weight", "doc")).alias("h"))
-        hubs = written(hubs.select("bucket", *[F.col(f"h.{c}").alias(f"hub_{c}") for c in ("doc", "root", *measures)]), "hubs")
-        pairs = buckets.join(hubs, "bucket").where((F.col("root") != F.col("hub_root")) & possible).withColumnRenamed("hub_doc", "hub")
+            F.max_by(F.struct("doc", "root", "length", *measures), F.struct("weight", "doc")).alias("h"))
+        hubs = written(hubs.select("bucket", *[F.col(f"h.{c}").alias(f"hub_{c}") for c in ("doc", "root", "length", *measures)]), "hubs")
+        pairs = buckets.join(hubs, "bucket").where((F.col("root") != F.col("hub_root")) & alike & possible).withColumnRenamed("hub_doc", "hub")
         pairs = pairs.select(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")).distinct()
         found = written(_confirmed(pairs, sets, percent), "near-links")
         if roots is None:
