@@ -18,6 +18,7 @@ import json
 import os
 import re
 from functools import cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -33,6 +34,10 @@ from panelcast.llm.textarrays import Texts
 VOCABULARY = "word_bpe_49k.json"
 #: Encoded words that a Python process remembers before it forgets those not met lately.
 MAX_REMEMBERED = 200_000
+#: Parts of words, without punctuation, that it remembers while it encodes new ones.
+MAX_PARTS = 20_000
+#: Ids of packed words that a process holds before it starts anew.
+MAX_PACKED_IDS = 1 << 22
 
 _END = 0x10000  # added to the last character of a word, so that word ends are letters of their own
 
@@ -147,7 +152,7 @@ class WordBpe:
     def _plain(self, text: str) -> list[int]:
         if not text:
             return []
-        if len(self._known) > MAX_REMEMBERED // 2:
+        if len(self._known) > MAX_PARTS // 2:
             self._known, self._older = {}, self._known
         known, found = self._known, []
         for word in self._words(text):
@@ -200,10 +205,49 @@ class WordMemory:
         return found, place
 
 
+class PackedWords:
+    """The ids of all words met in a Python process, packed in arrays in the order of their hashes.
+
+    A word takes some thirty bytes, so a process can remember millions and encodes few twice.
+    """
+
+    def __init__(self, encode):
+        self.encode = encode
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.begins, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, np.int32)
+
+    def of(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words of the texts, one after another, and where those of each text begin and end."""
+        words, first, place = np.unique(texts.word_hashes(), return_index=True, return_inverse=True)
+        if len(self.ids) > MAX_PACKED_IDS:
+            self._forget()
+        at = np.searchsorted(self.hashes, words)
+        new = np.ones(len(words), bool)
+        inside = at < len(self.hashes)
+        new[inside] = self.hashes[at[inside]] != words[inside]
+        if new.any():
+            found = [self.encode(word.decode()) for word in texts.word_bytes(first[new])]
+            sizes = np.fromiter(map(len, found), np.int32, len(found))
+            self.begins = np.insert(self.begins, at[new], len(self.ids) + np.cumsum(sizes) - sizes)
+            self.sizes = np.insert(self.sizes, at[new], sizes)
+            self.hashes = np.insert(self.hashes, at[new], words[new])
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int32))
+            at = np.searchsorted(self.hashes, words)
+        own = at[place]
+        sizes = self.sizes[own]
+        ends = np.zeros(len(own) + 1, np.int64)
+        np.cumsum(sizes, out=ends[1:])
+        ids = self.ids[np.repeat(self.begins[own] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return ids, ends[texts.bounds]
+
+
 @cache
-def encoded_words(vocabulary: str) -> WordMemory:
+def encoded_words(vocabulary: str) -> PackedWords:
     """The ids of words."""
-    return WordMemory(bpe_of(vocabulary).encode)
+    return PackedWords(bpe_of(vocabulary).encode)
 
 
 @cache
@@ -243,9 +287,8 @@ def encoded(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "
     """Per document the list of its ids."""
 
     def encode(texts: Texts, _: pa.RecordBatch) -> dict:
-        found, place = encoded_words(vocabulary).of(texts)
-        return {"ids": pa.array([[i for w in place[a:b] for i in found[w]] for a, b in
-                                 zip(texts.bounds, texts.bounds[1:])], pa.list_(pa.int32()))}
+        ids, bounds = encoded_words(vocabulary).of(texts)
+        return {"ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))}
 
     return map_texts(docs, text, [key], encode, "ids array<int>")
 

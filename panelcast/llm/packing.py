@@ -44,17 +44,10 @@ def token_pieces(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     def cut(batches):
         for batch in batches:
             for part, texts in sliced(batch.column(1)):
-                words, place = encoded_words(vocabulary).of(texts)
-                lengths = np.array([len(w) for w in words], np.int64)
-                flat = np.array([i for w in words for i in w] or [0], "<u4")
-                begin = np.cumsum(lengths) - lengths
-                own = lengths[place]
-                ahead = np.zeros(len(own) + 1, np.int64)
-                np.cumsum(own, out=ahead[1:])
-                ids = flat[np.repeat(begin[place] - ahead[:-1], own) + np.arange(ahead[-1])]
+                ids, bounds = encoded_words(vocabulary).of(texts)
                 out = {n: [] for n in ("row", "piece", "start", "length", "ids_crc32", "ids")}
-                for row, (a, b) in enumerate(zip(ahead[texts.bounds[:-1]].tolist(), ahead[texts.bounds[1:]].tolist())):
-                    whole = np.append(ids[a:b], np.uint32(END_ID)).astype("<u4")
+                for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+                    whole = np.append(ids[a:b], END_ID).astype("<u4")
                     for piece, start in enumerate(range(0, len(whole), size)):
                         chunk = whole[start : start + size]
                         for name, value in (("row", part.start + row), ("piece", piece), ("start", start),
