@@ -3,7 +3,8 @@
 A rule blocks or allows a host with all its subdomains, for paths that begin
 with the rule's path; the longest rule that fits decides. Any other URL is
 judged by a logistic regression over hashed character n-grams, trained on a
-small table of labelled URLs.
+small table of labelled URLs. It knows unwanted sites by the words of their
+names, or parts of them; a name without any such word is mostly allowed.
 
 A null URL, or one without ``://``, has an empty host and path and is judged by
 the classifier like any other. Repeated rows are judged alike.
@@ -30,61 +31,29 @@ RULES = (
     ("org", "/fr/", "allow"),
 )
 
-#: Labelled URLs that the classifier learns from: unwanted sites and ordinary ones, all invented.
-UNWANTED = """
-https://casino-royal.example.com/play/12
-http://www.online-casino.example.org/en/4
-https://m.casino-night.example.net/slots
-http://win-big-casino.example.com/bonus
-https://bets-today.example.org/en/77
-http://blog.best-bets.example.com/odds/3
-https://sports-bets.example.net/live
-http://www.free-money.example.com/now
-https://pills-direct.example.org/order
-http://m.diet-pills.example.com/en/9
-https://blog.pills-online.example.net/buy
-http://www.cheap-meds.example.com/shop
-https://adult-video.example.com/en/5
-http://www.adult-chat.example.net/cam
-https://m.xxx-adult.example.org/video/8
-http://banner-ads.example.com/click
-https://www.ad-tracker.example.net/pixel
-http://track-ads.example.org/en/1
-https://spam-network.example.net/en/2
-http://link-farm.example.com/seo/44
-https://blog.spam-links.example.org/de/6
-http://www.poker-win.example.com/table
-https://m.quick-loans.example.net/apply
-http://free-prizes.example.org/claim
-""".split()
-ORDINARY = """
-https://city-library.example.com/opening-hours
-http://www.river-school.example.org/en/4
-https://m.weather.example.net/today
-http://harbour-museum.example.com/visit/12
-https://gardening.example.org/en/77
-http://blog.mountain-trails.example.com/map/3
-https://recipes.example.net/bread
-http://www.history.example.com/rome
-https://parliament.example.org/minutes
-http://m.chemistry.example.com/en/9
-https://blog.astronomy.example.net/moon
-http://www.bookshop.example.com/fr/8
-https://village-bakery.example.com/en/5
-http://www.garden-club.example.net/es/31
-https://m.daily-news.example.org/news/8
-http://travel-notes.example.com/fr/14
-https://www.orchestra.example.net/concerts
-http://theatre.example.org/en/1
-https://northern-birds.example.net/en/2
-http://mathematics.example.com/proofs/44
-https://blog.teachers.example.org/de/6
-http://www.healthy-cooking.example.com/table
-https://m.trains.example.net/timetable
-http://letters.example.org/archive
-""".split()
-
-BLOCK_PROBABILITY = 0.6
+#: Words that are common in the names of unwanted and of ordinary sites, by subject. The classifier learns from URLs made of them.
+UNWANTED = {
+    "gambling": "poker roulette blackjack slots jackpot bingo lottery wager bookmaker casino betting odds croupier baccarat",
+    "medicine without prescription": "pharmacy pills tablets steroids slimming viagra painkiller dosage generic potency",
+    "adult content": "porn escort webcam erotic naked hookup adult fetish strip lust",
+    "advertising": "banner popup tracker adserver pixel clicks affiliate ads sponsor impression retarget",
+    "money promises": "payday loans giveaway prize giftcard crypto profit millionaire cashback jackpots investor",
+    "spam and piracy": "spam warez keygen torrent cracked backlinks mailer phishing malware botnet replica",
+}
+ORDINARY = {
+    "learning": "library school university science chemistry history physics lecture students teacher archive dictionary",
+    "public life": "council parliament ministry museum police hospital court election census harbour fire post",
+    "home": "garden recipes kitchen bakery furniture knitting family cooking bread flowers repair paint",
+    "outdoors": "weather mountain river hiking birds forest cycling sailing island trail climate camping",
+    "culture": "theatre orchestra gallery cinema poetry novel painting guitar choir festival magazine photo",
+    "work and travel": "railway airport hotel engineering software bank farming factory market office shipping travel",
+    "plain names": "north green smith anderson oak valley stone bridge lake hill summer central",
+}
+_DOMAINS = ("example.com", "example.org", "example.net")
+_PATHS = ("/", "/en/12", "/news/today", "/shop", "/a/b.html", "/de/7", "/about", "/index.php", "/fr/3", "/list/all")
+
+#: Chosen on words left out of the table: fewer than a tenth of ordinary names are blocked for chance likeness.
+BLOCK_PROBABILITY = 0.65
 HASH_BITS = 16
 GRAM_SIZES = (3, 4, 5)
 
@@ -154,9 +123,20 @@ def fit_url_model(labelled: DataFrame, url: str = "url", label: str = "unwanted"
     return UrlModel(weights, shift)
 
 
-def known_urls(spark) -> DataFrame:
-    """The labelled URLs above as a table of ``url`` and ``unwanted``."""
-    return spark.createDataFrame([*((u, 1) for u in UNWANTED), *((u, 0) for u in ORDINARY)], "url string, unwanted int")
+def made_urls(words: Sequence[str]) -> list[str]:
+    """URLs whose host names are each word alone and joined with the two words after it. Domains and paths tell nothing."""
+    names = [w for i, word in enumerate(words) for w in (
+        word, f"{word}-{words[(i + 1) % len(words)]}", f"{words[(i + 2) % len(words)]}{word}")]
+    return [f"https://{('', 'www.', 'm.', 'blog.')[i % 4]}{name}.{_DOMAINS[i % 3]}{_PATHS[i % 10]}" for i, name in enumerate(names)]
+
+
+def known_urls(spark, without: Sequence[str] = ()) -> DataFrame:
+    """Labelled URLs as a table of ``url`` and ``unwanted``; words in ``without`` are left out, to measure on them."""
+    rows = []
+    for unwanted, subjects in ((1, UNWANTED), (0, ORDINARY)):
+        words = [w for subject in subjects.values() for w in subject.split() if w not in without]
+        rows += [(url, unwanted) for url in made_urls(words)]
+    return spark.createDataFrame(rows, "url string, unwanted int")
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, key: str = "page_id", url: str = "url",

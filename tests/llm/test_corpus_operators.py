@@ -271,6 +271,19 @@ def test_labelled_urls_name_no_host_of_the_sample_pages(spark, small_dir):
     assert pages.join(url_filter.known_urls(spark).select(name), "name").count() == 0
 
 
+def test_urls_of_words_left_out_of_training(spark):
+    """Names of unknown words are mostly allowed; unwanted ones are caught more often than ordinary ones are blocked."""
+    blocked = {0: [], 1: []}
+    for fold in range(3):
+        held = {label: [w for subject in subjects.values() for i, w in enumerate(subject.split()) if i % 3 == fold]
+                for label, subjects in ((1, url_filter.UNWANTED), (0, url_filter.ORDINARY))}
+        model = url_filter.fit_url_model(url_filter.known_urls(spark, [*held[0], *held[1]]))
+        for label, words in held.items():
+            urls = spark.createDataFrame([(i, u) for i, u in enumerate(url_filter.made_urls(words))], "page_id long, url string")
+            blocked[label] += [r.verdict == "block" for r in url_filter.judge_urls(urls, model, rules=()).collect()]
+    assert np.mean(blocked[0]) < 0.12 and np.mean(blocked[1]) > 1.3 * np.mean(blocked[0])
+
+
 def test_empty_tables(empty):
     path = bpe.vocabulary_path()
     nothing = [
