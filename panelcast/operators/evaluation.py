@@ -8,7 +8,7 @@ native array expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import extract_billions, round_half_up
@@ -62,3 +62,20 @@ def eval_summary(results: DataFrame, by=("run_id", "tier")) -> DataFrame:
     """Passed, total and pass percentage to 1 place per group."""
     agg = results.groupBy(*by).agg(F.count_if(F.col("passed")).alias("passed"), F.count(F.lit(1)).alias("total"))
     return agg.withColumn("pass_pct", round_half_up(F.try_divide(F.col("passed") * 100.0, F.col("total")), 1))
+
+
+def run_changes(results: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per run and case, whether it passed, and what changed since the run before that answered the case.
+
+    ``results`` scores the rows of ``answers``. A run starts with its first
+    answer; of several answers of a run to one case the last counts.
+    """
+    starts = answers.groupBy("run_id").agg(F.min("answered_at").alias("_start"))
+    timed = results.select("answer_id", "run_id", "case_id", "tier", "passed").join(answers.select("answer_id", "answered_at"), "answer_id")
+    last = timed.groupBy("run_id", "case_id").agg(F.max(F.struct("answered_at", "answer_id", "tier", "passed")).alias("a"))
+    by_case = Window.partitionBy("case_id").orderBy("_start", "run_id")
+    rows = last.join(starts, "run_id").select("run_id", "case_id", "a.tier", "a.passed", "_start").withColumns({
+        "previous_run_id": F.lag("run_id").over(by_case), "previous_passed": F.lag("passed").over(by_case)})
+    change = (F.when(F.col("previous_run_id").isNull(), "first").when(F.col("passed") == F.col("previous_passed"), "same")
+              .when(F.col("passed"), "mended").otherwise("broke"))
+    return rows.drop("_start").withColumn("change", change)

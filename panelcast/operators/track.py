@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions import abs_error, pct_error
+from panelcast.functions import abs_error, abs_pct_error, pct_error
 from panelcast.sources.tables import Lakehouse, MergeRejected
 
 log = logging.getLogger(__name__)
@@ -49,8 +49,8 @@ def replay_batches(spark: SparkSession, history: DataFrame, lake: Lakehouse, lay
     return lake.read(layer, name).select(*history.columns)
 
 
-def latest_accepted(history: DataFrame, batch_col: str = "run_date", keys: Sequence[str] = TRACK_KEY) -> DataFrame:
-    """The result of a replay in one pass: per key, its row from the latest accepted batch.
+def accepted_batches(history: DataFrame, batch_col: str = "run_date", keys: Sequence[str] = TRACK_KEY) -> DataFrame:
+    """The rows of the batches that a replay accepts.
 
     A batch is accepted when, after exact copies count once, no key part is
     null and no key has two rows.
@@ -64,9 +64,45 @@ def latest_accepted(history: DataFrame, batch_col: str = "run_date", keys: Seque
         F.max(F.col("_n")).alias("_max_n"),
     ).join(rows.groupBy(batch_col).agg(F.count_if(null_key).alias("_nulls")), batch_col)
     ok = bad.filter((F.col("_max_n") <= 1) & (F.col("_nulls") == 0)).select(batch_col)
-    accepted = rows.join(ok, batch_col, "left_semi")
+    return rows.join(ok, batch_col, "left_semi").select(*history.columns)
+
+
+def latest_accepted(history: DataFrame, batch_col: str = "run_date", keys: Sequence[str] = TRACK_KEY) -> DataFrame:
+    """The result of a replay in one pass: per key, its row from the latest accepted batch."""
     w = Window.partitionBy(*keys).orderBy(F.col(batch_col).desc())
-    return accepted.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r").select(*history.columns)
+    accepted = accepted_batches(history, batch_col, keys)
+    return accepted.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select(*history.columns)
+
+
+def publication_audit(history: DataFrame) -> DataFrame:
+    """Per key of the track record, its first and newest prediction, the changes between, and both errors.
+
+    Both are judged by the actual value of the newest batch.
+    """
+    before = F.lag("predicted_value").over(Window.partitionBy(*TRACK_KEY).orderBy("run_date"))
+    rows = accepted_batches(history).withColumn("_before", before)
+    first, newest = F.min(F.struct("run_date", "predicted_value")), F.max(F.struct("run_date", "predicted_value", "actual_value"))
+    audit = rows.groupBy(*TRACK_KEY).agg(
+        F.count(F.lit(1)).alias("publications"), first.alias("f"), newest.alias("n"),
+        F.count_if(F.col("predicted_value") != F.col("_before")).alias("changes"))
+    actual = F.col("n.actual_value")
+    return audit.select(
+        *TRACK_KEY, "publications", F.col("f.run_date").alias("first_run"), F.col("n.run_date").alias("newest_run"),
+        F.col("f.predicted_value").alias("first_prediction"), F.col("n.predicted_value").alias("newest_prediction"), "changes",
+        actual.alias("actual_value"), (abs_pct_error(actual, F.col("f.predicted_value")) * 100).alias("first_error_pct"),
+        (abs_pct_error(actual, F.col("n.predicted_value")) * 100).alias("newest_error_pct"))
+
+
+def merged_plan(record: DataFrame, overrides: DataFrame) -> DataFrame:
+    """One planned value per key: the newest override where there is one, else the model's prediction."""
+    usable = overrides.filter(F.col("geo").isNotNull() & F.col("override_value").isNotNull())
+    newest = usable.groupBy(*TRACK_KEY).agg(
+        F.max(F.struct("created_at", "override_id", "override_value", "planner")).alias("o"), (F.count(F.lit(1)) - 1).alias("superseded"))
+    both = record.select(*TRACK_KEY, F.col("predicted_value").alias("model_value")).join(newest, list(TRACK_KEY), "full")
+    planned = both.select(*TRACK_KEY, "model_value", "o.override_id", "o.override_value", "o.planner",
+                          F.coalesce("superseded", F.lit(0)).alias("superseded"), F.coalesce("o.override_value", "model_value").alias("plan_value"))
+    change = F.try_divide(F.col("plan_value") - F.col("model_value"), F.abs("model_value")) * 100
+    return planned.withColumn("change_pct", change)
 
 
 def with_row_errors(df: DataFrame, actual: str = "actual_value", predicted: str = "predicted_value") -> DataFrame:

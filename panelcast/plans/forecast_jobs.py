@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.constants import DEFAULT_MAPE, FALLBACK_DRIVER, FEATURES, MODEL_NAME, CHAMPION_ALIAS
 from panelcast.functions import confidence_tier, error_band, error_pct_text, review_flag, to_billions
-from panelcast.operators import features, forecast, model, panel
+from panelcast.operators import explain, features, forecast, model, panel
 from panelcast.plans.layer_jobs import lakehouse, retail_bronze_to_silver
 from panelcast.plans.model_jobs import category_name, champion, drivers_table, feature_table, importance, model_accuracy
 from panelcast.session import fresh_dir
@@ -79,6 +79,36 @@ def forecast_to_month(spark: SparkSession, data_dir: str, target: str = "2026-07
                          F.add_months("ref_date", -F.col("step")).alias("data_through"), F.col("value").alias("predicted_value"))
 
 
+def explain_forecast_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each series' forecast for the coming month differs from the one for its newest month, feature by feature.
+
+    A feature contributes the difference of its Shapley values in the two
+    rows; a series' contributions add up to the change of its forecast.
+    """
+    champ = champion(spark, data_dir)
+    series = ["naics_code", "geo"]
+    newest = panel.latest_per_series(features.complete_rows(feature_table(spark, data_dir), FEATURES))
+    ahead = features.complete_rows(features.drop_warmup(forecast.next_month_features(retail_bronze_to_silver(spark, data_dir))), FEATURES)
+    leaves = explain.leaves_from_pipeline(spark, champ.load(), champ.path)
+    both = [rows.select(*series, "ref_date", *FEATURES, F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("_values"), F.lit(side).alias("_side"))
+            for side, rows in (("from", newest), ("to", ahead))]
+    explained = explain.shap_values(both[0].unionByName(both[1]), leaves, FEATURES, [*series, "ref_date", "_values", "_side"])
+    row = F.struct("ref_date", "_values", "prediction", "shap")
+    pairs = explained.groupBy(*series).agg(*[F.max(F.when(F.col("_side") == side, row)).alias(f"_{side}") for side in ("from", "to")]).dropna()
+    each = pairs.select(*series, "_from", "_to", F.posexplode(F.array(*[F.lit(c) for c in FEATURES])).alias("_i", "feature"))
+
+    def of(side: str, name: str):
+        return F.get(F.col(f"_{side}.{name}"), F.col("_i"))
+
+    out = each.select(
+        *series, "feature", F.col("_from.ref_date").alias("from_month"), F.col("_to.ref_date").alias("target_month"),
+        of("from", "_values").alias("from_value"), of("to", "_values").alias("to_value"),
+        F.col("_from.prediction").alias("from_prediction"), F.col("_to.prediction").alias("to_prediction"),
+        (of("to", "shap") - of("from", "shap")).alias("contribution"))
+    by_size = Window.partitionBy(*series).orderBy(F.abs("contribution").desc(), "feature")
+    return out.withColumn("rank", F.row_number().over(by_size))
+
+
 def report_records(forecasts: DataFrame) -> DataFrame:
     """The nine-field published record per series, amounts in billions."""
     return forecasts.select(

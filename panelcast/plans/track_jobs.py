@@ -392,3 +392,38 @@ joined AS (
 SELECT *, CASE WHEN recorded_value <> 0 THEN abs(recorded_value - predicted_value) / abs(recorded_value) * 100 END AS recorded_error_pct,
   CASE WHEN actual_value <> 0 THEN abs(actual_value - predicted_value) / abs(actual_value) * 100 END AS error_pct,
   actual_value IS DISTINCT FROM recorded_value AS restated FROM joined"""
+
+
+def audit_published_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every prediction changed after it was first published, and whether the first or the newest was closer."""
+    return track.publication_audit(_history(spark, data_dir))
+
+
+_ERROR_TO_ACTUAL = "CASE WHEN actual_value <> 0 THEN abs(actual_value - {0}) / abs(actual_value) * 100 END"
+AUDIT_PUBLISHED_PREDICTIONS_SQL = f"""WITH {_TRACK_CTE},
+steps AS (SELECT *, lag(predicted_value) OVER (PARTITION BY ref_date, naics_code, geo ORDER BY run_date) AS old
+          FROM hist WHERE run_date IN (SELECT run_date FROM batch_ok)),
+audit AS (
+  SELECT ref_date, naics_code, geo, count(*) AS publications, min(run_date) AS first_run, max(run_date) AS newest_run,
+    arg_min(predicted_value, run_date) AS first_prediction, arg_max(predicted_value, run_date) AS newest_prediction,
+    count(*) FILTER (WHERE predicted_value <> old) AS changes FROM steps GROUP BY ref_date, naics_code, geo
+)
+SELECT audit.*, t.actual_value, {_ERROR_TO_ACTUAL.format('first_prediction')} AS first_error_pct,
+  {_ERROR_TO_ACTUAL.format('newest_prediction')} AS newest_error_pct FROM audit JOIN track t USING (ref_date, naics_code, geo)"""
+
+
+def demand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one plan per series and month: planners' newest overrides over the model's forecasts."""
+    return track.merged_plan(track_record(spark, data_dir), read_table(spark, data_dir, "forecast_overrides"))
+
+
+DEMAND_PLAN_SQL = f"""WITH {_TRACK_CTE},
+usable AS (SELECT *, row_number() OVER w AS place, count(*) OVER (PARTITION BY ref_date, naics_code, geo) - 1 AS superseded
+           FROM forecast_overrides WHERE geo IS NOT NULL AND override_value IS NOT NULL
+           WINDOW w AS (PARTITION BY ref_date, naics_code, geo ORDER BY created_at DESC, override_id DESC)),
+planned AS (
+  SELECT ref_date, naics_code, geo, t.predicted_value AS model_value, o.override_id, o.override_value, o.planner,
+    coalesce(o.superseded, 0) AS superseded, coalesce(o.override_value, t.predicted_value) AS plan_value
+  FROM track t FULL JOIN (SELECT * FROM usable WHERE place = 1) o USING (ref_date, naics_code, geo)
+)
+SELECT *, CASE WHEN model_value <> 0 THEN (plan_value - model_value) / abs(model_value) * 100 END AS change_pct FROM planned"""
