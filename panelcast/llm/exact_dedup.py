@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from panelcast.llm.textarrays import WHITESPACE
 
 SALTS = 16
+_ADDED = StructType().add("_digest", "binary").add("_chars", "long").add("_copies", "long")
 
 
 def _normal(text: pa.Scalar) -> bytes:
@@ -32,10 +33,8 @@ def _normal(text: pa.Scalar) -> bytes:
     return bytes(buffer).translate(None, WHITESPACE) if buffer is not None else b""
 
 
-def _digested(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Rows with a salt, and the digest and number of characters of their text."""
-    docs = docs.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(SALTS)).cast("int"))
-    columns = docs.columns
+def _digesting(columns: list[str], text: str):
+    """Add the digest and the number of characters of each row's text."""
 
     def run(batches):
         for batch in batches:
@@ -44,19 +43,17 @@ def _digested(docs: DataFrame, key: str, text: str) -> DataFrame:
             chars = pc.fill_null(pc.utf8_length(bodies), 0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(digests, pa.binary()), chars, pa.array([1] * len(batch), pa.int64())],
-                [*columns, "_digest", "_chars", "_copies"])
+                [*columns, *_ADDED.names])
 
-    added = StructType().add("_digest", "binary").add("_chars", "long").add("_copies", "long")
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, *added.fields]))
+    return run
 
 
-def _merged(rows: DataFrame, key: str, text: str) -> DataFrame:
+def _merging(names: list[str], key: str, text: str):
     """Merge neighbouring rows of equal text into the one that stays, adding up their copies.
 
     A group that runs over several batches is carried from one to the next, so
     memory holds one batch and one more row.
     """
-    names = rows.columns
 
     def better(a: dict, b: dict) -> dict:
         order = lambda r: (-r["_chars"], r[key] is None, r[key] if r[key] is not None else 0)
@@ -104,14 +101,18 @@ def _merged(rows: DataFrame, key: str, text: str) -> DataFrame:
         if held:
             yield held
 
-    return rows.mapInArrow(run, rows.schema)
+    return run
 
 
 def distinct_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The row that stays of each group of equal texts, with ``_digest`` and its number of ``_copies``."""
-    rows = _merged(_digested(docs, key, text), key, text)
-    rows = _merged(rows.repartition("_digest", "_salt").sortWithinPartitions("_digest", "_salt"), key, text)
-    return _merged(rows.repartition("_digest").sortWithinPartitions("_digest"), key, text)
+    docs = docs.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(SALTS)).cast("int"))
+    schema = StructType([*docs.schema.fields, *_ADDED.fields])
+    digest, merge = _digesting(docs.columns, text), _merging(schema.names, key, text)
+    rows = docs.mapInArrow(lambda batches: merge(digest(batches)), schema)
+    for group in (("_digest", "_salt"), ("_digest",)):
+        rows = rows.repartition(*group).sortWithinPartitions(*group).mapInArrow(merge, schema)
+    return rows
 
 
 def keep_distinct(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
