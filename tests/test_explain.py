@@ -82,3 +82,10 @@ def test_matches_brute_force_on_random_trees():
             want, want_base = _brute_force(x[i], rows, m)
             assert phi[i] == pytest.approx(want, abs=1e-9)
             assert base == pytest.approx(want_base, abs=1e-9)
+
+
+def test_global_importance_averages_sizes_and_ranks(spark):
+    rows = spark.createDataFrame([([1.0, -4.0, 0.0],), ([-3.0, 2.0, 0.0],), ([2.0, 0.0, -2.0],)], "shap array<double>")
+    found = [tuple(r) for r in explain.global_importance(rows, ["b", "a", "c"]).orderBy("rank").collect()]
+    assert [f[:1] + f[2:] for f in found] == [("a", 1), ("b", 2), ("c", 3)]  # equal sizes are ordered by name
+    assert [f[1] for f in found] == pytest.approx([2.0, 2.0, 2 / 3])

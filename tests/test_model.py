@@ -51,3 +51,14 @@ def test_scale_free_panel_model_beats_seasonal_baseline_on_the_panel(spark, smal
     assert overall < seasonal["same_month_last_year"]
     scored = model_jobs.score_panel(spark, small_dir)
     assert scored.count() == features.complete_rows(table, FEATURES).count()
+
+
+def test_feature_sets_are_compared_on_their_own_rows(spark):
+    """The second feature tells the target exactly, the first nothing."""
+    rows = spark.range(200).select(
+        F.lit(1.0).alias("plain"), (F.col("id") % 10 + 1).cast("double").alias("telling"), ((F.col("id") % 10 + 1) * 100).cast("double").alias("value"),
+        F.when(F.col("id") < 150, "train").otherwise("test").alias("split"))
+    params = {**model.MODEL_PARAMS, "n_estimators": 20, "subsample": 1.0, "learning_rate": 0.5}
+    base, more = model.compare_feature_sets({"base": (rows, ["plain"]), "more": (rows, ["plain", "telling"])}, params)
+    assert (base[0], *base[2:]) == ("base", 150, 50, 1, 0.0) and more[2:5] == (150, 50, 2)
+    assert more[1] < 0.05 < base[1] and more[5] == pytest.approx((more[1] - base[1]) / base[1])
