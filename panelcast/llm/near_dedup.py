@@ -141,13 +141,13 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
 
     ``weight`` adds up the sizes of a document's buckets. It is largest for the
     text that the others of a group were made from, which resembles most of them.
-    ``length`` is the size of its set.
     """
+    members = members.repartition("bucket")  # one exchange serves the counts and the join
     alike = members.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc")).alias("x"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y"))
     alike = alike.where("n > 1").groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket"), F.count(F.lit(1)).alias("times"))
     rows = members.join(alike.select("bucket", (F.col("n") * F.col("times")).alias("size")), "bucket")
-    return rows.join(rows.groupBy("doc").agg(F.sum("size").alias("weight")), "doc").select("bucket", "doc", "weight", "length")
+    return rows.join(rows.groupBy("doc").agg(F.sum("size").alias("weight")), "doc").select("bucket", "doc", "weight")
 
 
 def _still_split(rest: DataFrame, roots: DataFrame) -> DataFrame:
@@ -165,8 +165,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     classes = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min(key).alias("doc"))
     classes = written(classes, "set-classes")
     single = sketched.join(classes.select(F.col("doc").alias(key)), key, "left_semi")
-    members = single.select(F.col(key).alias("doc"), F.col("n_shingles").alias("length"), F.explode("bands").alias("bucket"))
-    buckets = written(_shared_buckets(members), "buckets")
+    members = single.select(F.col(key).alias("doc"), F.explode("bands").alias("bucket"))
+    lengths = single.select(F.col(key).alias("doc"), F.col("n_shingles").alias("length"))
+    buckets = written(_shared_buckets(members).join(lengths, "doc"), "buckets")
 
     # Written first, so that Spark knows its size and shuffles the texts only if there are too many candidates to broadcast.
     candidates = written(buckets.select(F.col("doc").alias(key)).distinct(), "candidates")
