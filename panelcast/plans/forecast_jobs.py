@@ -17,6 +17,7 @@ from panelcast.sources.files import export_json_document, export_json_lines
 
 FORECAST_COLUMNS = ("naics_code", "geo", "target_month", "data_through", "predicted_value", "mape", "low", "high",
                     "confidence", "review", "driver_1", "driver_2")
+REPORT_MONTH = "2026-07-01"
 
 
 def _decorate(spark: SparkSession, data_dir: str, predicted: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def forecast_next_month_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("prediction").alias("predicted_value")))
 
 
-def forecast_to_month(spark: SparkSession, data_dir: str, target: str = "2026-07-01") -> DataFrame:
+def forecast_until(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """Per series, a forecast of every month from the end of its data to ``target``.
 
     Each month's prediction feeds the features of the months after it, so a report can
@@ -79,6 +80,11 @@ def forecast_to_month(spark: SparkSession, data_dir: str, target: str = "2026-07
                          F.add_months("ref_date", -F.col("step")).alias("data_through"), F.col("value").alias("predicted_value"))
 
 
+def forecast_to_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, forecasts up to the month that the next report names."""
+    return forecast_until(spark, data_dir, REPORT_MONTH)
+
+
 def explain_forecast_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each series' forecast for the coming month differs from the one for its newest month, feature by feature.
 

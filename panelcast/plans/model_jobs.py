@@ -96,7 +96,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read("gold", "features")
 
 
-def train_pooled_model(spark: SparkSession, data_dir: str, contest: bool = False) -> DataFrame:
+def _train(spark: SparkSession, data_dir: str, contest: bool) -> DataFrame:
     """Fit the pooled model before a twelve-month holdout; holdout MAPE per category.
 
     Stores the model as the next version, records the run with parameters and overall and
@@ -113,6 +113,16 @@ def train_pooled_model(spark: SparkSession, data_dir: str, contest: bool = False
     return lake.write_snapshot(accuracy, "gold", "model_accuracy") if registry.champion() == version else accuracy
 
 
+def train_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the pooled model, make it the champion and return its holdout MAPE per category."""
+    return _train(spark, data_dir, contest=False)
+
+
+def train_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the pooled model anew; it becomes champion only if it beats the standing one on the same rows."""
+    return _train(spark, data_dir, contest=True)
+
+
 def champion(spark: SparkSession, data_dir: str) -> ModelVersion:
     """The current champion of a data folder, trained first when there is none."""
     registry = ModelRegistry(lakehouse(spark, data_dir))

@@ -65,7 +65,7 @@ def monthly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
             run("train", model_jobs.train_pooled_model)
             run("explain", model_jobs.importance)
         elif decision is not None and decision["retrain"]:
-            run("train", lambda *where: model_jobs.train_pooled_model(*where, contest=True))
+            run("train", model_jobs.train_challenger)
             run("explain", model_jobs.importance)
         else:
             steps.append(("train", "skipped", "error within threshold", 0.0))

@@ -88,7 +88,7 @@ def test_trials_and_forecasts_on_the_tables(spark, small_dir):
     assert {r.version: r for r in trial_jobs.challenge_champion(spark, small_dir).collect()} == contest
 
     ahead = {(r.naics_code, r.geo): r for r in forecast_jobs.forecast_next_month_ahead(spark, small_dir).collect()}
-    months = forecast_jobs.forecast_to_month(spark, small_dir, "2026-04-01").collect()
+    months = forecast_jobs.forecast_until(spark, small_dir, "2026-04-01").collect()
     first = {(r.naics_code, r.geo): r for r in months if r.step == 1}
     assert first.keys() == ahead.keys()
     for key, r in first.items():
