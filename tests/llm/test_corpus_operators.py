@@ -211,6 +211,16 @@ def test_similar_lines(docs, texts):
     assert line_dedup.without_similar_lines(docs).columns == docs.columns
 
 
+def test_near_copies_of_a_line_are_compared_once_each(spark, monkeypatch):
+    """Thirty near copies make 435 pairs, but one match decides on a line; the texts are made up for the test."""
+    lines = [" ".join([f"word{i}" for i in range(20)] + [f"own{n}"]) for n in range(30)]
+    compared, confirmed = [], line_dedup._confirmed
+    monkeypatch.setattr(line_dedup, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+    found = line_dedup.removed_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["n_removed"] for r in found.collect()} == {n: int(n > 0) for n in range(30)}
+    assert compared == [29, 0]
+
+
 def test_language_models_prefer_the_target(spark):
     rows = labelled(spark).selectExpr("*", "quality = 1 good")
     scores = lm_scoring.score_documents(rows, rows.where("good")).join(rows, "doc_id").collect()
