@@ -87,6 +87,17 @@ def test_retail_panel_drops_conflicting_keys_and_keeps_copies_once(spark):
     assert got == [("445", D(2021, 5, 1), 10.0), ("454", D(2021, 8, 1), 14.0)]
 
 
+def test_retail_panel_deals_rows_once_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(panel, "ROWS_PER_TASK", 10)
+    feed = spark.createDataFrame(
+        [(f"20{y}-01", f"Place {g}", "Retail trade [44-45]", 1.0 * y, None, "20100056") for y in range(10, 20) for g in range(10)],
+        "ref_date string, geo string, naics_label string, value double, status string, source_table string")
+    cleaned = panel.retail_panel(feed)
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(naics_code") == plan.count("Exchange ") == 1
+    assert "REPARTITION_BY_NUM" in plan and cleaned.count() == 100
+
+
 def test_subnational_filter_and_union(spark):
     feed = spark.createDataFrame([("Canada",), ("Ontario",), ("Toronto (1), Ontario",), (None,), (" Canada",)], "geo string")
     assert sorted(r.geo or "" for r in conform.filter_subnational(feed).collect()) == ["", " Canada", "Ontario"]
