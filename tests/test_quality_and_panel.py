@@ -98,6 +98,17 @@ def test_retail_panel_deals_rows_once_to_tasks_of_bounded_size(spark, monkeypatc
     assert "REPARTITION_BY_NUM" in plan and cleaned.count() == 100
 
 
+def test_retail_panel_tells_rows_apart_without_exchanging_their_labels(spark):
+    schema = "ref_date string, geo string, uom string, scalar string, naics_label string, value double, status string, source_table string"
+    label = "Retail trade [44-45]"
+    feed = spark.createDataFrame([("2020-01", "A", "x", None, label, 1.0, None, "20100056"), ("2020-01", "A", None, "x", label, 1.0, None, "20100056"),
+                                  ("2020-02", "A", "x", None, label, 1.0, None, "20100056")], schema)
+    cleaned = panel.retail_panel(feed)
+    assert [r.ref_date.month for r in cleaned.collect()] == [2]
+    above = cleaned._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[0]
+    assert "_raw_naics_label" not in above and "_raw_uom" not in above
+
+
 def test_subnational_filter_and_union(spark):
     feed = spark.createDataFrame([("Canada",), ("Ontario",), ("Toronto (1), Ontario",), (None,), (" Canada",)], "geo string")
     assert sorted(r.geo or "" for r in conform.filter_subnational(feed).collect()) == ["", " Canada", "Ontario"]
