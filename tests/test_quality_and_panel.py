@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators import conform, panel, quality, signals
+from panelcast.operators import conform, features, panel, quality, signals
 from panelcast.plans.layer_jobs import future_check
 
 D = dt.date
@@ -98,6 +99,18 @@ def test_retail_panel_deals_rows_once_to_tasks_of_bounded_size(spark, monkeypatc
     assert "REPARTITION_BY_NUM" in plan and cleaned.count() == 100
 
 
+def test_retail_panel_needs_one_sort_and_a_bounded_number_of_targets(spark, monkeypatch):
+    monkeypatch.setattr(panel, "ROWS_PER_TASK", 1)
+    feed = spark.createDataFrame(
+        [(f"20{y}-01", f"Place {g}", "Retail trade [44-45]", 1.0 * y, None, "20100056") for y in range(10, 20) for g in range(30)],
+        "ref_date string, geo string, naics_label string, value double, status string, source_table string")
+    windowed = features.lag_features(panel.retail_panel(feed))
+    plan = windowed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
+    assert int(re.search(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan)[1]) == 200
+    assert windowed.filter("lag_1m = value - 1").count() == 270
+
+
 def test_retail_panel_tells_rows_apart_without_exchanging_their_labels(spark):
     schema = "ref_date string, geo string, uom string, scalar string, naics_label string, value double, status string, source_table string"
     label = "Retail trade [44-45]"
