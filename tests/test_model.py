@@ -63,3 +63,21 @@ def test_feature_sets_are_compared_on_their_own_rows(spark):
     base, more = model.compare_feature_sets({"base": (rows, ["plain"]), "more": (rows, ["plain", "telling"])}, params)
     assert (base[0], *base[2:]) == ("base", 150, 50, 1, 0.0) and more[2:5] == (150, 50, 2)
     assert more[1] < 0.05 < base[1] and more[5] == pytest.approx((more[1] - base[1]) / base[1])
+
+
+def test_a_small_set_dealt_over_many_partitions_is_fitted_in_one_task(spark, monkeypatch):
+    fitted_in = []
+
+    class Recording(model.Pipeline):
+        def fit(self, dataset, params=None):
+            fitted_in.append((dataset.rdd.getNumPartitions(), dataset.count()))
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(model, "Pipeline", Recording)
+    rows = spark.range(300).select((F.col("id") % 10).cast("double").alias("x"), F.col("id").cast("double").alias("value"))
+    model.train_pooled_model(rows.repartition(40), ["x"], {**model.MODEL_PARAMS, "n_estimators": 2})
+    assert fitted_in == [(1, 300)]
+
+
+def test_fit_tasks_follow_cores_and_then_rows():
+    assert [model.fit_tasks(n, 12) for n in (0, 25_000, 5_000_000, 60_000_000)] == [1, 3, 12, 121]
