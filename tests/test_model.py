@@ -81,3 +81,17 @@ def test_a_small_set_dealt_over_many_partitions_is_fitted_in_one_task(spark, mon
 
 def test_fit_tasks_follow_cores_and_then_rows():
     assert [model.fit_tasks(n, 12) for n in (0, 25_000, 5_000_000, 60_000_000)] == [1, 3, 12, 121]
+
+
+def test_scoring_without_a_model_builds_the_feature_table_once(spark, monkeypatch):
+    from panelcast.plans import model_jobs
+
+    built = []
+
+    def table(spark, data_dir):
+        built.append(data_dir)
+        return features.build_panel_feature_table(seasonal_panel(spark))
+
+    monkeypatch.setattr(model_jobs, "feature_table_panel", table)
+    assert model_jobs.score_panel(spark, "/made-up/panel").count() == 2940
+    assert built == ["/made-up/panel"]
