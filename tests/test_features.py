@@ -82,3 +82,17 @@ def test_holdout_split_and_period_filter(spark):
     kept = features.filter_period(_series(spark), "2020-03-01", "2020-05-01").count()
     assert kept == 3
     assert features.filter_period(_series(spark), "2020-03-01").count() == 12
+
+
+def test_encodings_are_joined_without_an_exchange_of_the_panel(spark):
+    """Also when the sizes of the tables are not known beforehand."""
+    panel = _series(spark, months=30)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table = features.build_panel_feature_table(panel)
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert table.count() == 18
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
