@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelcast.plans import layer_jobs, model_jobs
+from panelcast.plans import layer_jobs, message_jobs, model_jobs, refresh_job, signal_jobs, track_jobs
 
 
 @pytest.fixture
@@ -32,3 +33,34 @@ def test_a_built_feature_table_is_not_built_again(spark, landed, loads):
     assert sorted(model_jobs.feature_table(spark, landed).collect()) == sorted(gold.collect())
     assert gold.count() == 8
     assert len(loads) == 1
+
+
+def test_monthly_refresh_loads_the_landed_files_once(spark, landed, loads, monkeypatch):
+    trained = []
+    for module, name in ((signal_jobs, "load_signals_bronze"), (signal_jobs, "signals_to_silver"), (track_jobs, "drift_check"),
+                         (model_jobs, "importance"), (message_jobs, "evaluate_agent_answers"), (track_jobs, "pending_overrides")):
+        monkeypatch.setattr(module, name, lambda spark, *_: spark.range(1))
+    monkeypatch.setattr(model_jobs, "train_pooled_model", lambda spark, _, table=None: trained.append(table.count()) or table)
+    monkeypatch.setattr(model_jobs, "backtest_track_record", model_jobs.feature_table)
+    steps = {r["step"]: r["detail"] for r in refresh_job.monthly_refresh_job(spark, landed).collect()}
+    assert (steps["ingest_retail"], steps["retail_to_silver"], steps["silver_to_gold"], steps["backtest"]) == (
+        "20 rows", "20 rows", "8 rows", "8 rows")
+    assert trained == [8]
+    assert len(loads) == 1
+
+
+def test_drift_is_computed_once(spark):
+    months = [(dt.date(2025, m, 1), 9.0) for m in range(1, 7)]
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def error(value):
+        seen.add(1)
+        return value
+
+    record = spark.createDataFrame(months, "ref_date date, error double").select("ref_date", error("error").alias("pct_error"))
+    decision = track_jobs.drift_decision(record)
+    computed = seen.value
+    assert computed > 0
+    assert [(r["latest_date"], r["recent_mape"], r["retrain"]) for r in decision.collect()] == [(dt.date(2025, 6, 1), 9.0, True)]
+    assert seen.value == computed
